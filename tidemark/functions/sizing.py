@@ -1,0 +1,22 @@
+"""Size-checked broadcasting of dimension tables.
+
+A broadcast hint overrides Spark's own size estimate, so it is only safe for
+a side whose size is known. ``bounded_broadcast`` counts at most
+``max_rows + 1`` rows of the side (a cheap action on a dimension table) and
+hints the broadcast only when the side is within the bound; beyond it the
+join is left to the optimizer, which shuffles both sides.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (catalog, labels, tokens, tactic lists) above this many rows are not broadcast.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
