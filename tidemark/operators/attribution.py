@@ -28,7 +28,7 @@ def daily_event_hits(events: DataFrame) -> DataFrame:
     return events.groupBy("metric", "client_id", "success_date").agg(F.count(F.lit(1)).alias("hits"))
 
 
-def _window_buckets(df: DataFrame, start: str = "start_date", end: str = "end_date") -> DataFrame:
+def window_buckets(df: DataFrame, start: str = "start_date", end: str = "end_date") -> DataFrame:
     months = F.when(
         F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)),
         F.sequence(month_index(start), month_index(end)),
@@ -45,7 +45,7 @@ def _match(population: DataFrame, daily: DataFrame, metric_col: str, end_col: st
         month_index("success_date").alias("_e_bucket"),
         F.col("hits").alias("_e_hits"),
     )
-    pop = _window_buckets(population, end=end_col)
+    pop = window_buckets(population, end=end_col)
     cond = (
         (pop[metric_col] == ev["_e_metric"])
         & (pop["client_id"] == ev["_e_client"])

@@ -97,11 +97,14 @@ def profile_population(population: DataFrame) -> DataFrame:
     (dimension, value) pairs and counted once, with partial aggregation
     before the shuffle.
     """
+    def pair(dimension: str, value: Column, keep: Column) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"), keep.alias("keep"))
+
     pairs = F.array(
-        F.struct(F.lit("test_group").alias("dimension"), F.col("test_group").alias("value"), F.lit(True).alias("keep")),
-        F.struct(F.lit("report_group"), F.col("report_group"), F.lit(True)),
-        F.struct(F.lit("channel"), trimmed("channel"), F.lit(True)),
-        F.struct(F.lit("email"), F.lit(None).cast("string"), is_email()),
+        pair("test_group", F.col("test_group"), F.lit(True)),
+        pair("report_group", F.col("report_group"), F.lit(True)),
+        pair("channel", trimmed("channel"), F.lit(True)),
+        pair("email", F.lit(None).cast("string"), is_email()),
     )
     return (
         population.select("campaign", F.inline(pairs))

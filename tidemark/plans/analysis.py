@@ -103,7 +103,10 @@ class Analysis:
         name without a definition is skipped with a warning, so one
         misconfigured campaign does not stop the others.
         """
-        rows = catalog_metrics(self.catalog).select("metric_name").distinct().collect()
+        metrics = catalog_metrics(self.catalog)
+        if self.campaigns is not None:
+            metrics = metrics.filter(F.col("campaign").isin([c.strip() for c in self.campaigns]))
+        rows = metrics.select("metric_name").distinct().collect()
         names = sorted(r.metric_name for r in rows)
         unknown = [n for n in names if n not in self.metrics]
         if unknown:

@@ -12,15 +12,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import __version__
+from tidemark.functions.sizing import bounded_broadcast
 from tidemark.operators import population as pop
-from tidemark.operators.attribution import join_outcomes_in_window
+from tidemark.operators.attribution import detect_success, enrich_with_engagement, join_outcomes_in_window
+from tidemark.operators.catalog import catalog_coverage as catalog_coverage_op
+from tidemark.operators.catalog import catalog_summary as catalog_summary_op
 from tidemark.operators.catalog import resolve_campaign_metrics
 from tidemark.operators.curves import (
     approx_cell_windows,
-    approx_unique_clients as approx_unique_clients_op,
+    channel_label,
+    cumulative_curves,
+    curve_input,
     daily_event_counts,
     exact_cell_totals,
+    offset_when,
 )
+from tidemark.operators.curves import approx_unique_clients as approx_unique_clients_op
+from tidemark.operators.lift import campaign_controls, compare_groups
+from tidemark.operators.lift import lift_confidence as lift_confidence_op
+from tidemark.operators.lift import lift_curves as lift_curves_op
+from tidemark.operators.lift import lift_summary as lift_summary_op
+from tidemark.operators.offers import explode_experiment_tags, join_offer_history, scan_latest_snapshot, snapshot_overlap
+from tidemark.operators.quality import contract_validation_report as contract_validation_op
+from tidemark.operators.reporting import campaign_scorecard as campaign_scorecard_op
+from tidemark.operators.reporting import curve_dimensions as curve_dimensions_op
+from tidemark.operators.reporting import engagement_funnel as engagement_funnel_op
+from tidemark.operators.reporting import final_day_summary as final_day_op
+from tidemark.operators.reporting import label_groups, slice_curves
+from tidemark.operators.reporting import latest_cohorts as latest_cohorts_op
+from tidemark.operators.reporting import rollup_curves as rollup_op
+from tidemark.operators.reporting import run_summary as run_summary_op
+from tidemark.operators.reporting import top_values as top_values_op
 from tidemark.operators.engagement import STANDARD_CODES, join_sent_to_targeted, pivot_engagement
 from tidemark.operators.outcomes import (
     card_acquisition,
@@ -30,7 +53,16 @@ from tidemark.operators.outcomes import (
     wallet_provisioning,
 )
 from tidemark.plans.analysis import ATTRIBUTION_COLUMNS, EMAIL_DATES, EMAIL_FLAGS, Analysis
+from tidemark.plans.runs import run_all_campaigns, run_campaign_analysis
+from tidemark.plans.workspace import new_run_dir
 from tidemark.schemas import CELL, CURVE_COLUMNS, POPULATION_COLUMNS
+from tidemark.sources.files import (
+    materialize_outcome,
+    read_curves_csv,
+    read_materialized_outcome,
+    write_results_csv,
+    write_results_partitioned,
+)
 from tidemark.sources.tables import Tables
 
 ENGAGEMENT_COLUMNS = [x for pair in zip(EMAIL_FLAGS, EMAIL_DATES) for x in pair]
@@ -175,8 +207,6 @@ def assignment_engagement_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_client_only_parity(spark: SparkSession, root: str) -> DataFrame:
     """Legacy enrichment matching engagement on client alone (multiplies rows)."""
-    from tidemark.operators.attribution import enrich_with_engagement
-
     a = _analysis(spark, root)
     eng = pivot_engagement(a.feedback, STANDARD_CODES).withColumn("pivot_tactic_id", F.col("tactic_id"))
     out = enrich_with_engagement(a.attributed, eng, on=("client_id",), keep=("pivot_tactic_id",))
@@ -235,3 +265,246 @@ def email_engagement_curves(spark: SparkSession, root: str) -> DataFrame:
 def channel_breakdown_all_campaigns(spark: SparkSession, root: str) -> DataFrame:
     """Clients, primary successes and rate per cell and channel."""
     return _analysis(spark, root).breakdown()
+
+
+# Whole runs, stores and exports -----------------------------------------------
+
+
+def curves_all_campaigns(spark: SparkSession, root: str, campaigns: Sequence[str] | None = None) -> DataFrame:
+    """All curves of every measured campaign, stored by campaign and cohort, breakdown alongside."""
+    out = new_run_dir(spark, "run")
+    return run_all_campaigns(Tables(spark, root), campaigns, True, out_dir=out).curves
+
+
+def campaign_curve_report(spark: SparkSession, root: str, campaign: str = "USE", include_engagement: bool = True) -> DataFrame:
+    """One campaign end to end: its curves, with its channel breakdown stored alongside."""
+    out = new_run_dir(spark, f"campaign-{campaign}")
+    return run_campaign_analysis(Tables(spark, root), campaign, include_engagement, out_dir=out).curves
+
+
+def results_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export curves and breakdown as headed CSV; returns the combined curves read back."""
+    a = _analysis(spark, root)
+    paths = write_results_csv(a.curves(), a.breakdown(), new_run_dir(spark, "export"))
+    return read_curves_csv(spark, paths["curves"])
+
+
+def outcome_events_materialize(spark: SparkSession, root: str) -> DataFrame:
+    """Curated table of every catalog metric's events, partitioned by metric."""
+    a = _analysis(spark, root)
+    path = new_run_dir(spark, "outcomes")
+    materialize_outcome(a.events, path)
+    return read_materialized_outcome(spark, path)
+
+
+def results_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
+    """Curves stored by campaign and cohort with run date, engine version and parameters."""
+    a = _analysis(spark, root)
+    path = new_run_dir(spark, "store")
+    params = {"campaigns": a.campaigns, "include_engagement": a.include_engagement, "metrics": a.metric_names}
+    write_results_partitioned(a.curves(), path, __version__, params)
+    return spark.read.parquet(path).select(*CURVE_COLUMNS, "run_date", "engine_version", "params")
+
+
+# Other cell keys and horizons ---------------------------------------------------
+
+
+def channel_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Primary curves by cohort and channel for treated arms only."""
+    t = Tables(spark, root)
+    a = Analysis(t)
+    att = a.attributed
+    controls = bounded_broadcast(campaign_controls(att.select("campaign", "test_group").distinct(), t["group_labels"]))
+    treated = att.join(controls, "campaign", "inner").filter(F.col("test_group") != F.col("control"))
+    cell = ("campaign", "cohort", "channel")
+    rows = curve_input(
+        treated.withColumn("channel", channel_label()), "PRIMARY", offset_when("success_flag", "first_success_date"), cell
+    )
+    return cumulative_curves(rows, cell)
+
+
+def segment_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Primary curves with each cell split by the client's region."""
+    t = Tables(spark, root)
+    att = Analysis(t).attributed
+    profiles = t["client_profiles"].select(
+        F.col("client_id").cast("string").alias("_p_client"), F.col("region").alias("_p_region")
+    )
+    joined = att.join(profiles, att["client_id"] == profiles["_p_client"], "left").withColumn(
+        "region", F.coalesce(F.col("_p_region"), F.lit("UNKNOWN"))
+    )
+    cell = (*CELL, "region")
+    rows = curve_input(joined, "PRIMARY", offset_when("success_flag", "first_success_date"), cell)
+    return cumulative_curves(rows, cell).select(*CURVE_COLUMNS, "region")
+
+
+def fixed_window_curves(spark: SparkSession, root: str, horizons: Sequence[int] = (30, 60, 90)) -> DataFrame:
+    """Primary curves over fixed horizons from the treatment start instead of the window."""
+    a = _analysis(spark, root)
+    primary = a.population_metrics.filter(F.col("metric_role") == "PRIMARY")
+    with_h = primary.withColumn("horizon_days", F.explode(F.array(*[F.lit(int(h)) for h in horizons]))).withColumn(
+        "horizon_end", F.date_add("start_date", F.col("horizon_days"))
+    )
+    att = detect_success(with_h, a.events, end_col="horizon_end")
+    cell = (*CELL, "horizon_days")
+    rows = curve_input(att, "PRIMARY", offset_when("success_flag", "first_success_date"), cell)
+    return cumulative_curves(rows, cell, window_from="horizon_days").select(*CURVE_COLUMNS, "horizon_days")
+
+
+# Labels, roll-ups and comparisons -------------------------------------------------
+
+
+def _all_curves(spark: SparkSession, root: str) -> DataFrame:
+    return _analysis(spark, root).curves()
+
+
+def labeled_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Curves with campaign-specific group labels and treatment or control roles."""
+    return label_groups(_all_curves(spark, root), Tables(spark, root)["group_labels"])
+
+
+def rollup_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Curves rolled up to test groups and to report groups per day."""
+    return rollup_op(_all_curves(spark, root))
+
+
+def rollup_curves_carry_forward(spark: SparkSession, root: str) -> DataFrame:
+    """Roll-up in which ended cells keep their final counts."""
+    return rollup_op(_all_curves(spark, root), carry_forward=True)
+
+
+def final_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each rolled-up group's counts and rate on its last day."""
+    return final_day_op(rollup_op(_all_curves(spark, root)))
+
+
+def _lift(spark: SparkSession, root: str) -> DataFrame:
+    rolled = rollup_op(_all_curves(spark, root), carry_forward=True)
+    return lift_curves_op(rolled, Tables(spark, root)["group_labels"])
+
+
+def lift_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Test minus control rate per arm and for pooled arms, per day."""
+    return _lift(spark, root)
+
+
+def lift_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Lift with 95% Wald interval and significance flag."""
+    return lift_confidence_op(_lift(spark, root))
+
+
+def lift_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Final-day lift and interval per campaign, cohort, metric and arm."""
+    return lift_summary_op(lift_confidence_op(_lift(spark, root)))
+
+
+def compare_report_groups(spark: SparkSession, root: str, a: str = "RG1", b: str = "RG2") -> DataFrame:
+    """Report group a against report group b within each test arm, day by day."""
+    return compare_groups(_all_curves(spark, root), "report_group", a, b)
+
+
+def curve_slice(
+    spark: SparkSession,
+    root: str,
+    campaign: str = "USE",
+    cohort: str = "2024-06",
+    metric: str = "PRIMARY",
+    test_groups: Sequence[str] | None = ("TG1", "TG4"),
+    report_groups: Sequence[str] | None = None,
+) -> DataFrame:
+    """One campaign, cohort and metric with chosen test groups and all report groups."""
+    return slice_curves(_all_curves(spark, root), campaign, cohort, metric, test_groups, report_groups)
+
+
+def curve_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: its sorted cohorts, metrics, test groups and report groups."""
+    return curve_dimensions_op(_all_curves(spark, root))
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: curve and breakdown row counts, metrics, groups and cohort count."""
+    a = _analysis(spark, root)
+    return run_summary_op(a.curves(), a.breakdown())
+
+
+def latest_cohorts(spark: SparkSession, root: str, n: int | str = 3) -> DataFrame:
+    """Curves of each campaign's newest cohorts."""
+    return latest_cohorts_op(_all_curves(spark, root), n)
+
+
+def top_values(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """Most frequent values of key assignment columns."""
+    cols = ("campaign", "channel", "test_group", "report_group", "treatment_code")
+    return top_values_op(_analysis(spark, root).population, cols, k)
+
+
+def _facts(a: Analysis) -> DataFrame:
+    fulfil = pop.load_fulfillment(a.history).groupBy("client_id", "tactic_id").agg(
+        F.sum("amount").alias("fulfillment_amount")
+    ).withColumn("_f", F.lit(1))
+    e = a.enriched
+    f = fulfil.select(
+        F.col("client_id").alias("_f_client"), F.col("tactic_id").alias("_f_tactic"), "fulfillment_amount", "_f"
+    )
+    joined = e.join(f, (e["client_id"] == f["_f_client"]) & (e["tactic_id"] == f["_f_tactic"]), "left")
+    return joined.select(
+        *POPULATION_COLUMNS, "success_flag", "first_success_date", *EMAIL_FLAGS,
+        F.coalesce("_f", F.lit(0)).cast("int").alias("fulfilled"),
+        F.col("fulfillment_amount").cast("decimal(28,2)").alias("fulfillment_amount"),
+    )
+
+
+def population_facts_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per measured assignment: success, email engagement and fulfilment."""
+    return _facts(_analysis(spark, root))
+
+
+def engagement_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: assignments, then sent, opened, clicked and fulfilled counts and rates."""
+    return engagement_funnel_op(_facts(_analysis(spark, root)))
+
+
+def campaign_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Final-day rate of every metric side by side per campaign, cohort and test group."""
+    return campaign_scorecard_op(final_day_op(rollup_op(_all_curves(spark, root))))
+
+
+# Catalog, quality and offers --------------------------------------------------------
+
+
+def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog campaigns counted by business line, category and measurement category."""
+    return catalog_summary_op(Tables(spark, root)["campaign_catalog"])
+
+
+def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns with data but no catalog entry, and catalog entries without data."""
+    a = _analysis(spark, root)
+    return catalog_coverage_op(a.population, a.catalog)
+
+
+def contract_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the data rules at each boundary, one row per rule."""
+    a = _analysis(spark, root)
+    return contract_validation_op(a.population, a.catalog, a.tables["card_txns"], a.curves())
+
+
+def offer_snapshot_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest daily snapshot of the offer store."""
+    return scan_latest_snapshot(Tables(spark, root)["offer_snapshots"])
+
+
+def offer_snapshot_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Offer keys shared by the two newest snapshots, and the store pattern they imply."""
+    return snapshot_overlap(Tables(spark, root)["offer_snapshots"])
+
+
+def experiment_tags(spark: SparkSession, root: str) -> DataFrame:
+    """One row per offer row and experiment in its JSON detail, with five attributes."""
+    return explode_experiment_tags(Tables(spark, root)["offer_snapshots"])
+
+
+def offer_history_join(spark: SparkSession, root: str) -> DataFrame:
+    """Population rows with channel and status of matching offers in the newest snapshot."""
+    t = Tables(spark, root)
+    return join_offer_history(Analysis(t).population, scan_latest_snapshot(t["offer_snapshots"]))
