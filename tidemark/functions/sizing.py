@@ -2,9 +2,14 @@
 
 A broadcast hint overrides Spark's own size estimate, so it is only safe for
 a side whose size is known. ``bounded_broadcast`` counts at most
-``max_rows + 1`` rows of the side (a cheap action on a dimension table) and
-hints the broadcast only when the side is within the bound; beyond it the
-join is left to the optimizer, which shuffles both sides.
+``max_rows + 1`` rows of the side and hints the broadcast only when the side
+is within the bound; beyond it the join is left to the optimizer, which
+shuffles both sides.
+
+Use it only on sides read directly from small tables (catalog, labels,
+tokens): the count runs the side's plan once more. Sides derived from large
+inputs are left to adaptive execution, which measures them when their
+shuffle completes and broadcasts them then if they are small.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (catalog, labels, tokens, tactic lists) above this many rows are not broadcast.
+# Dimension tables (catalog, labels, tokens) above this many rows are not broadcast.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 

@@ -10,8 +10,8 @@ kernel
 2. takes per cell the row count and the lower median window (the smallest
    window w with at least half of the cell's known windows <= w; 90 days when
    none is known); a negative median gives the cell no rows;
-3. lays out days 0..W, adds the day's first successes and runs a cumulative
-   sum per cell. Everything after step 1 works on cells x days rows.
+3. lays out days 0..W and counts, for each day, the members whose offset is
+   at most that day. Everything after step 1 works on one row per cell.
 
 Cells with a null key part get no rows. Offsets below 0 or above W never
 count, but their rows stay in the denominator.
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -86,36 +86,45 @@ def cumulative_curves(
     Returns ``cell..., metric, day, window_days, client_count, success_count,
     rate``. ``window_from`` names a key column whose value replaces the median
     window (fixed horizons).
+
+    After the compaction, one more aggregation gathers each cell's window and
+    offset histograms (bounded by the number of distinct window lengths and
+    day offsets, never by rows); the median, the dense days and each day's
+    cumulative count are then array expressions on that one row per cell, so
+    the plan has no self-join and the input is computed once.
     """
     keys = [*cell, "metric"]
     not_null = F.lit(True)
     for c in cell:
         not_null = not_null & F.col(c).isNotNull()
     compact = compact_rows(rows.filter(not_null), keys)
-    totals = cell_totals(compact, keys)
+    known = F.sum(F.when(F.col("window_days").isNotNull(), F.col("n")))
+    windows = F.sort_array(F.collect_list(F.when(F.col("window_days").isNotNull(), F.struct("window_days", "n"))))
+    offsets = F.collect_list(F.when(F.col("offset") >= 0, F.struct("offset", "n")))
+    cells = compact.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("client_count"),
+        known.alias("_known"),
+        windows.alias("_windows"),
+        offsets.alias("_offsets"),
+    )
     if window_from is None:
-        width = F.coalesce(F.col("median_window"), F.lit(default_window))
+        width = F.coalesce(_lower_median(F.col("_windows"), F.col("_known")), F.lit(default_window))
     else:
         width = F.col(window_from).cast("int")
-    cells = totals.withColumn("window_days", width).filter(F.col("window_days") >= 0)
-    dense = cells.select(
-        *keys, "window_days", "client_count", F.explode(F.sequence(F.lit(0), F.col("window_days"))).alias("day")
-    )
-    daily = (
-        compact.filter(F.col("offset") >= 0)
-        .groupBy(*keys, F.col("offset").alias("day"))
-        .agg(F.sum("n").alias("first_successes"))
+    cells = cells.withColumn("window_days", width.cast("int")).filter(F.col("window_days") >= 0)
+    # Offsets beyond the window never count; drop them before the per-day sums.
+    cells = cells.withColumn("_offsets", F.filter("_offsets", lambda x: x["offset"] <= F.col("window_days")))
+    days = cells.select(*keys, "window_days", "client_count", "_offsets", F.explode(F.sequence(F.lit(0), F.col("window_days"))).alias("day"))
+    success = F.aggregate(
+        "_offsets", F.lit(0).cast("bigint"), lambda acc, x: acc + F.when(x["offset"] <= F.col("day"), x["n"]).otherwise(F.lit(0))
     )
-    joined = dense.join(daily, [*keys, "day"], "left")
-    running = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    success = F.sum(F.coalesce(F.col("first_successes"), F.lit(0))).over(running).cast("bigint")
-    return joined.select(
+    return days.select(
         *cell,
         "metric",
         F.col("day").cast("int").alias("day"),
-        F.col("window_days").cast("int").alias("window_days"),
+        "window_days",
         "client_count",
-        success.alias("success_count"),
+        success.cast("bigint").alias("success_count"),
     ).withColumn("rate", rate_percent("success_count", "client_count", decimals))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import days_between, normalize_client_id, utc_date
-from tidemark.functions.sizing import bounded_broadcast
 
 # Disposition codes and the name each gets in flag and date columns.
 STANDARD_CODES: Mapping[int, str] = {1: "sent", 2: "opened", 3: "clicked", 4: "unsubscribed"}
@@ -32,10 +31,11 @@ def date_column(name: str) -> str:
 def scope_feedback_to_tactics(feedback: DataFrame, tactics: DataFrame) -> DataFrame:
     """Feedback rows of the listed tactics (a semi-join, never a collected list).
 
-    The tactic list grows with campaigns and days, not with clients, so it is
-    broadcast when a size check allows and shuffled otherwise.
+    The tactic list is derived from the population, so its size is known only
+    once computed: adaptive execution measures it and turns the join into a
+    broadcast when it is small, and shuffles both sides otherwise.
     """
-    ids = bounded_broadcast(tactics.select("tactic_id").distinct())
+    ids = tactics.select("tactic_id").distinct()
     return feedback.join(ids, "tactic_id", "left_semi")
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.sizing import bounded_broadcast
 
 # Two-sided 95% normal quantile.
 Z_95 = 1.959964
@@ -46,9 +45,7 @@ def lift_curves(rolled: DataFrame, labels: DataFrame) -> DataFrame:
     are unrounded percentages.
     """
     tg = rolled.filter(F.col("axis") == "test_group")
-    controls = bounded_broadcast(
-        campaign_controls(tg.select("campaign", F.col("group_code").alias("test_group")).distinct(), labels)
-    )
+    controls = campaign_controls(tg.select("campaign", F.col("group_code").alias("test_group")).distinct(), labels)
     t = tg.join(controls, "campaign", "inner")
     ctrl = t.filter(F.col("group_code") == F.col("control")).select(
         *LIFT_KEYS, F.col("client_count").alias("control_clients"), F.col("success_count").alias("control_successes")

@@ -77,8 +77,9 @@ class MetricDefinition:
 
     ``client_from`` is ``"id"`` when ``client_column`` holds the client id and
     ``"card"`` when it holds a card number with the client id embedded.
-    ``wallet_join`` names a (token table column, source column) pair for metrics
-    that need a flagged token in a second table; ``distinct`` keeps one event
+    ``token_source`` names a second table (filtered by ``token_rules``) that
+    must hold the row's token: ``token_key`` is the (token table column,
+    source column) pair matched by a semi-join. ``distinct`` keeps one event
     per client and day.
     """
 
@@ -199,7 +200,8 @@ def outcome_events(
         for n in sorted(set(names))
     ]
     if not frames:
-        raise ValueError("no metrics to load")
+        # No campaign of the run has a defined metric: an empty event table, full schema.
+        return tables.spark.createDataFrame([], "metric string, client_id string, success_date date")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

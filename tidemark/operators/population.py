@@ -21,6 +21,7 @@ from tidemark.functions.columns import (
     normalize_client_id,
     trimmed,
 )
+from tidemark.functions.sizing import bounded_broadcast
 from tidemark.schemas import POPULATION_COLUMNS, REQUIRED_COLUMNS
 from tidemark.sources.tables import require_columns
 
@@ -131,7 +132,7 @@ def label_test_control(population: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("role").alias("_l_role"),
     ).dropDuplicates(["_l_campaign", "_l_code"])
     joined = population.join(
-        F.broadcast(roles),
+        bounded_broadcast(roles),
         (population["campaign"] == roles["_l_campaign"]) & (population["test_group"] == roles["_l_code"]),
         "left",
     )

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import __version__
-from tidemark.functions.sizing import bounded_broadcast
 from tidemark.operators import population as pop
 from tidemark.operators.attribution import detect_success, enrich_with_engagement, join_outcomes_in_window
 from tidemark.operators.catalog import catalog_coverage as catalog_coverage_op
@@ -314,7 +313,7 @@ def channel_curves(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     a = Analysis(t)
     att = a.attributed
-    controls = bounded_broadcast(campaign_controls(att.select("campaign", "test_group").distinct(), t["group_labels"]))
+    controls = campaign_controls(att.select("campaign", "test_group").distinct(), t["group_labels"])
     treated = att.join(controls, "campaign", "inner").filter(F.col("test_group") != F.col("control"))
     cell = ("campaign", "cohort", "channel")
     rows = curve_input(

@@ -147,9 +147,11 @@ FROM counts c JOIN catalog_metrics m ON c.campaign = m.campaign"""
 CATALOG_COVERAGE_SQL = f"""WITH {POPULATION_SQL},
 counts AS (SELECT trim(campaign) AS campaign, count(*) AS population_rows FROM population GROUP BY 1),
 cat AS (SELECT DISTINCT trim(campaign) AS campaign FROM campaign_catalog)
-SELECT campaign, 'DATA_ONLY' AS side, population_rows FROM counts WHERE campaign NOT IN (SELECT campaign FROM cat)
+SELECT campaign, 'DATA_ONLY' AS side, population_rows FROM counts c
+WHERE NOT EXISTS (SELECT 1 FROM cat WHERE cat.campaign = c.campaign)
 UNION ALL
-SELECT campaign, 'CATALOG_ONLY', CAST(0 AS BIGINT) FROM cat WHERE campaign NOT IN (SELECT campaign FROM counts)"""
+SELECT campaign, 'CATALOG_ONLY', CAST(0 AS BIGINT) FROM cat k
+WHERE NOT EXISTS (SELECT 1 FROM counts c WHERE c.campaign = k.campaign)"""
 
 POPULATION_OUTCOME_SCOPE_SQL = f"""WITH {POPULATION_SQL}
 SELECT * FROM ({OUTCOME_CARD_USAGE_SQL})
@@ -421,7 +423,7 @@ SELECT 'population_null_key' AS rule,
 FROM population
 UNION ALL SELECT 'population_bad_window', count(*) FILTER (WHERE window_days IS NULL OR window_days <= 0) FROM population
 UNION ALL SELECT 'population_null_group', count(*) FILTER (WHERE test_group IS NULL OR report_group IS NULL) FROM population
-UNION ALL SELECT 'campaign_not_in_catalog', count(*) FILTER (WHERE trim(campaign) NOT IN (SELECT campaign FROM cat)) FROM population
+UNION ALL SELECT 'campaign_not_in_catalog', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM cat WHERE cat.campaign = trim(p.campaign))) FROM population p
 UNION ALL SELECT 'outcome_null_key', count(*) FILTER (WHERE card_no IS NULL OR txn_date IS NULL) FROM card_txns
 UNION ALL SELECT 'curve_out_of_bounds', count(*) FILTER (WHERE success_count > client_count OR rate < 0 OR rate > 100) FROM curves"""
 

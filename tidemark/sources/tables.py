@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.schemas import INPUT_SCHEMAS, REQUIRED_COLUMNS
@@ -70,3 +71,29 @@ class Tables:
         if name.startswith("_") or name not in INPUT_SCHEMAS:
             raise AttributeError(name)
         return self[name]
+
+
+class FrameSet:
+    """Input tables given as DataFrames, e.g. loaded from a warehouse or built in memory.
+
+    Each frame is checked for the columns its table requires and aligned to
+    the declared schema (missing optional columns become typed nulls).
+    """
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
+        self.spark = spark
+        self._frames = {}
+        for name, df in frames.items():
+            check_columns(df.columns, REQUIRED_COLUMNS.get(name, ()), f"table {name!r}")
+            declared = INPUT_SCHEMAS.get(name)
+            if declared is not None:
+                df = df.select(
+                    *[
+                        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                        for f in declared.fields
+                    ]
+                )
+            self._frames[name] = df
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._frames[name]
