@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +35,7 @@ from tidemark.operators.engagement import (
 )
 from tidemark.operators.outcomes import MetricDefinition, outcome_events, standard_metrics
 from tidemark.operators.population import email_tactics, filter_channel, load_population
+from tidemark.plans.workspace import cut_lineage
 from tidemark.schemas import BREAKDOWN_COLUMNS, CELL, CURVE_COLUMNS, POPULATION_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -50,6 +50,11 @@ SENT_BASED_CURVES = (
     ("EMAIL_UNSUB", "email_unsubscribed", "unsubscribed_date"),
 )
 BOUNCE_CURVE = ("EMAIL_BOUNCE", "email_bounced", "bounced_date")
+# The intermediate step each curve's rows come from.
+METRIC_SOURCES = {
+    "PRIMARY": "attribution", "SECONDARY": "attribution", "EMAIL_SENT": "sent_targeted",
+    "EMAIL_OPEN": "enriched", "EMAIL_CLICK": "enriched", "EMAIL_UNSUB": "enriched", "EMAIL_BOUNCE": "enriched",
+}
 
 
 @dataclass(frozen=True)
@@ -78,6 +83,7 @@ class Analysis:
         self.include_engagement = include_engagement
         self.metrics = dict(metrics or standard_metrics())
         self._history = history
+        self._materialized = False
 
     @property
     def spark(self):
@@ -199,6 +205,10 @@ class Analysis:
             metrics = ["PRIMARY", "SECONDARY"]
             if self.include_engagement:
                 metrics += ["EMAIL_SENT", "EMAIL_OPEN", "EMAIL_CLICK", "EMAIL_UNSUB"]
+        sources = {METRIC_SOURCES.get(m, m) for m in metrics}
+        if len(sources) > 1:
+            # Attribution or engagement would feed more than one branch of the stack.
+            self.materialize()
         return cumulative_curves(self.curve_rows(metrics)).select(*CURVE_COLUMNS)
 
     def breakdown(self) -> DataFrame:
@@ -207,10 +217,21 @@ class Analysis:
     def result(self) -> RunResult:
         return RunResult(self.curves(), self.breakdown())
 
-    def persist_attribution(self) -> None:
-        """Keep the attributed table for runs that write several outputs from it.
+    def materialize(self) -> "Analysis":
+        """Cut the lineage of the shared steps for runs that read them several times.
 
-        Lost blocks are recomputed from lineage, so this is safe under
-        executor loss; it only avoids recomputing the interval join.
+        The attributed table and the engagement pivot feed several branches
+        of a full run (primary and secondary curves, email curves, breakdown).
+        Filters pushed into each branch keep Spark from reusing one shuffle
+        for all of them, so without this each branch recomputes the interval
+        join. Both are written once as reliable checkpoints in the shared
+        folder, which also survive lost executors.
         """
-        self.attributed_all.persist(StorageLevel.MEMORY_AND_DISK)
+        if not self._materialized:
+            self.__dict__["attributed_all"] = cut_lineage(self.attributed_all)
+            if self.include_engagement:
+                self.__dict__["engagement"] = cut_lineage(self.engagement)
+            for derived in ("attributed", "enriched", "sent_targeted"):
+                self.__dict__.pop(derived, None)
+            self._materialized = True
+        return self

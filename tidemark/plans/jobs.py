@@ -53,7 +53,7 @@ from tidemark.operators.outcomes import (
 )
 from tidemark.plans.analysis import ATTRIBUTION_COLUMNS, EMAIL_DATES, EMAIL_FLAGS, Analysis
 from tidemark.plans.runs import run_all_campaigns, run_campaign_analysis
-from tidemark.plans.workspace import new_run_dir
+from tidemark.plans.workspace import cut_lineage, new_run_dir
 from tidemark.schemas import CELL, CURVE_COLUMNS, POPULATION_COLUMNS
 from tidemark.sources.files import (
     materialize_outcome,
@@ -283,8 +283,8 @@ def campaign_curve_report(spark: SparkSession, root: str, campaign: str = "USE",
 
 def results_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export curves and breakdown as headed CSV; returns the combined curves read back."""
-    a = _analysis(spark, root)
-    paths = write_results_csv(a.curves(), a.breakdown(), new_run_dir(spark, "export"))
+    a = _analysis(spark, root).materialize()
+    paths = write_results_csv(cut_lineage(a.curves()), a.breakdown(), new_run_dir(spark, "export"))
     return read_curves_csv(spark, paths["curves"])
 
 
@@ -311,7 +311,7 @@ def results_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
 def channel_curves(spark: SparkSession, root: str) -> DataFrame:
     """Primary curves by cohort and channel for treated arms only."""
     t = Tables(spark, root)
-    a = Analysis(t)
+    a = Analysis(t).materialize()
     att = a.attributed
     controls = campaign_controls(att.select("campaign", "test_group").distinct(), t["group_labels"])
     treated = att.join(controls, "campaign", "inner").filter(F.col("test_group") != F.col("control"))
@@ -354,7 +354,8 @@ def fixed_window_curves(spark: SparkSession, root: str, horizons: Sequence[int]
 
 
 def _all_curves(spark: SparkSession, root: str) -> DataFrame:
-    return _analysis(spark, root).curves()
+    """All curves, checkpointed: the reports below read them several times."""
+    return cut_lineage(_analysis(spark, root).curves())
 
 
 def labeled_curves(spark: SparkSession, root: str) -> DataFrame:
@@ -422,7 +423,7 @@ def curve_dimensions(spark: SparkSession, root: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign: curve and breakdown row counts, metrics, groups and cohort count."""
-    a = _analysis(spark, root)
+    a = _analysis(spark, root).materialize()
     return run_summary_op(a.curves(), a.breakdown())
 
 

@@ -36,15 +36,11 @@ def run_all_campaigns(
     tables are returned.
     """
     analysis = Analysis(tables, campaigns=campaigns, include_engagement=include_engagement)
-    result = analysis.result()
     if out_dir is None:
-        return result
-    analysis.persist_attribution()
-    try:
-        store_curves(result.curves, f"{out_dir}/curves")
-        write_partitioned(result.breakdown, f"{out_dir}/breakdown", ("campaign",))
-    finally:
-        analysis.attributed_all.unpersist()
+        return analysis.result()
+    result = analysis.materialize().result()
+    store_curves(result.curves, f"{out_dir}/curves")
+    write_partitioned(result.breakdown, f"{out_dir}/breakdown", ("campaign",))
     spark = tables.spark
     return RunResult(read_stored_curves(spark, f"{out_dir}/curves"), read_stored_breakdown(spark, f"{out_dir}/breakdown"))
 

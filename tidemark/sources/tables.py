@@ -39,12 +39,23 @@ def require_columns(df: DataFrame, columns: Iterable[str], context: str) -> Data
     return df
 
 
+# Stored column names already checked, per session and path: reading a footer
+# schema is a Spark job, so each table is inspected once per session.
+_CHECKED: dict[tuple[int, str], tuple[str, ...]] = {}
+
+
+def stored_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
+    key = (id(spark), path)
+    if key not in _CHECKED:
+        _CHECKED[key] = tuple(spark.read.parquet(path).schema.fieldNames())
+    return _CHECKED[key]
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one input table with its declared schema after checking its columns."""
     path = table_path(root, name)
     declared = schema or INPUT_SCHEMAS[name]
-    stored = spark.read.parquet(path).schema
-    check_columns(stored.fieldNames(), REQUIRED_COLUMNS.get(name, ()), f"table {name!r} at {path}")
+    check_columns(stored_columns(spark, path), REQUIRED_COLUMNS.get(name, ()), f"table {name!r} at {path}")
     # Optional columns absent from storage read as typed nulls.
     return spark.read.schema(declared).parquet(path)
 
