@@ -156,11 +156,19 @@ def approx_cell_windows(population: DataFrame, cell: Sequence[str] = CELL, accur
     )
 
 
-def approx_unique_clients(population: DataFrame, cell: Sequence[str] = CELL, rsd: float = 0.01) -> DataFrame:
-    """Row count and HyperLogLog++ estimate of distinct clients per cell."""
+def approx_unique_clients(population: DataFrame, cell: Sequence[str] = CELL, lg_config_k: int = 14) -> DataFrame:
+    """Row count and a HyperLogLog sketch estimate of distinct clients per cell.
+
+    Each cell keeps one sketch of at most 2^lg_config_k bytes whatever its
+    size (relative error about 0.8% at the default); small cells stay in the
+    sketch's exact list mode, so their estimate is their true count. Sketches
+    merge map-side, so no (cell, client) pairs are shuffled.
+    """
     return population.groupBy(*cell).agg(
         F.count(F.lit(1)).alias("client_count"),
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("unique_clients_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("client_id", lg_config_k)), F.lit(0))
+        .cast("double")
+        .alias("unique_clients_estimate"),
     )
 
 
