@@ -82,6 +82,8 @@ CASES = {
     "offer_snapshot_overlap": (jobs.offer_snapshot_overlap, r.OFFER_SNAPSHOT_OVERLAP_SQL),
     "experiment_tags": (jobs.experiment_tags, r.EXPERIMENT_TAGS_SQL),
     "offer_history_join": (jobs.offer_history_join, r.OFFER_HISTORY_JOIN_SQL),
+    "cohort_maturity": (jobs.cohort_maturity, r.COHORT_MATURITY_SQL),
+    "duplicate_load_report": (jobs.duplicate_load_report, r.DUPLICATE_LOAD_REPORT_SQL),
 }
 
 SCALES = [s for s in os.environ.get("TIDEMARK_TEST_SCALES", "sf0.001,odd").split(",") if s]

@@ -172,3 +172,25 @@ ATTRIBUTED_SQL = """
 attributed AS (
   SELECT * EXCLUDE (metric_role, metric_name) FROM attributed_all WHERE metric_role = 'PRIMARY'
 )"""
+
+
+def join_population_facts(
+    population: DataFrame, facts: dict[str, DataFrame], keys: Sequence[str] = ("client_id", "tactic_id")
+) -> DataFrame:
+    """Left-join several fact tables on the assignment keys into one wide row.
+
+    Each fact table must hold at most one row per key (aggregate it first);
+    its columns are added as they are, and ``has_<name>`` says whether it
+    matched. Row count equals the population's.
+    """
+    out = population
+    for name, fact in facts.items():
+        values = [c for c in fact.columns if c not in keys]
+        f = fact.select(*[F.col(k).alias(f"_{name}_{k}") for k in keys], *values, F.lit(1).alias(f"has_{name}"))
+        cond = None
+        for k in keys:
+            term = out[k] == f[f"_{name}_{k}"]
+            cond = term if cond is None else cond & term
+        out = out.join(f, cond, "left").drop(*[f"_{name}_{k}" for k in keys])
+        out = out.withColumn(f"has_{name}", F.coalesce(F.col(f"has_{name}"), F.lit(0)))
+    return out

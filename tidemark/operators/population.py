@@ -42,31 +42,38 @@ def assign_cohort_window(df: DataFrame) -> DataFrame:
     )
 
 
-def load_population(history: DataFrame, campaigns: Sequence[str] | None = None) -> DataFrame:
-    """Clean, project and de-duplicate assignment history into the population.
+def assignment_projection() -> list[Column]:
+    """The population's columns computed from a history row.
 
     Ids are normalised, group codes trimmed, and other codes kept as stored.
-    Rows that differ only in load date or in columns the job does not use
-    collapse into one (``distinct`` treats nulls as equal).
     """
-    require_columns(history, REQUIRED_COLUMNS["tactic_history"], "load_population")
-    projected = filter_campaigns(history, campaigns).select(
+    return [
         campaign_code("tactic_id").alias("campaign"),
         normalize_client_id("raw_client_id").alias("client_id"),
-        "tactic_id",
-        "start_date",
-        "end_date",
+        F.col("tactic_id"),
+        F.col("start_date"),
+        F.col("end_date"),
         trimmed("test_group").alias("test_group"),
         trimmed("report_group").alias("report_group"),
-        "treatment_code",
-        "channel",
-        "strategy_code",
-        "extra1",
-        "extra2",
-        "extra3",
+        F.col("treatment_code"),
+        F.col("channel"),
+        F.col("strategy_code"),
+        F.col("extra1"),
+        F.col("extra2"),
+        F.col("extra3"),
         cohort_of("start_date").alias("cohort"),
         days_between("end_date", "start_date").alias("window_days"),
-    )
+    ]
+
+
+def load_population(history: DataFrame, campaigns: Sequence[str] | None = None) -> DataFrame:
+    """Clean, project and de-duplicate assignment history into the population.
+
+    Rows that differ only in load date or in columns the job does not use
+    collapse into one (``distinct`` treats nulls as equal).
+    """
+    require_columns(history, REQUIRED_COLUMNS["tactic_history"], "load_population")
+    projected = filter_campaigns(history, campaigns).select(*assignment_projection())
     return projected.distinct().select(*POPULATION_COLUMNS)
 
 

@@ -7,6 +7,7 @@ table read back). Parameters have the defaults a routine run uses.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,12 @@ from pyspark.sql import functions as F
 
 from tidemark import __version__
 from tidemark.operators import population as pop
-from tidemark.operators.attribution import detect_success, enrich_with_engagement, join_outcomes_in_window
+from tidemark.operators.attribution import (
+    detect_success,
+    enrich_with_engagement,
+    join_outcomes_in_window,
+    join_population_facts,
+)
 from tidemark.operators.catalog import catalog_coverage as catalog_coverage_op
 from tidemark.operators.catalog import catalog_summary as catalog_summary_op
 from tidemark.operators.catalog import resolve_campaign_metrics
@@ -28,6 +34,9 @@ from tidemark.operators.curves import (
     offset_when,
 )
 from tidemark.operators.curves import approx_unique_clients as approx_unique_clients_op
+from tidemark.operators.history import cohort_maturity as cohort_maturity_op
+from tidemark.operators.history import duplicate_load_report as duplicate_load_report_op
+from tidemark.operators.history import latest_load_date
 from tidemark.operators.lift import campaign_controls, compare_groups
 from tidemark.operators.lift import lift_confidence as lift_confidence_op
 from tidemark.operators.lift import lift_curves as lift_curves_op
@@ -441,15 +450,11 @@ def top_values(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
 def _facts(a: Analysis) -> DataFrame:
     fulfil = pop.load_fulfillment(a.history).groupBy("client_id", "tactic_id").agg(
         F.sum("amount").alias("fulfillment_amount")
-    ).withColumn("_f", F.lit(1))
-    e = a.enriched
-    f = fulfil.select(
-        F.col("client_id").alias("_f_client"), F.col("tactic_id").alias("_f_tactic"), "fulfillment_amount", "_f"
     )
-    joined = e.join(f, (e["client_id"] == f["_f_client"]) & (e["tactic_id"] == f["_f_tactic"]), "left")
-    return joined.select(
+    wide = join_population_facts(a.enriched, {"fulfillment": fulfil})
+    return wide.select(
         *POPULATION_COLUMNS, "success_flag", "first_success_date", *EMAIL_FLAGS,
-        F.coalesce("_f", F.lit(0)).cast("int").alias("fulfilled"),
+        F.col("has_fulfillment").cast("int").alias("fulfilled"),
         F.col("fulfillment_amount").cast("decimal(28,2)").alias("fulfillment_amount"),
     )
 
@@ -508,3 +513,22 @@ def offer_history_join(spark: SparkSession, root: str) -> DataFrame:
     """Population rows with channel and status of matching offers in the newest snapshot."""
     t = Tables(spark, root)
     return join_offer_history(Analysis(t).population, scan_latest_snapshot(t["offer_snapshots"]))
+
+
+# History health ------------------------------------------------------------------
+
+
+def cohort_maturity(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per campaign and cohort: how far its windows have run, and whether it is still open.
+
+    ``as_of`` defaults to the newest load date in the history, so reruns on
+    the same data give the same answer.
+    """
+    a = _analysis(spark, root)
+    as_of = as_of or latest_load_date(a.history)
+    return cohort_maturity_op(a.population, as_of)
+
+
+def duplicate_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per load date: rows, exact repeats and reloads of earlier assignments."""
+    return duplicate_load_report_op(Tables(spark, root)["tactic_history"])

@@ -469,3 +469,32 @@ OFFER_HISTORY_JOIN_SQL = f"""WITH {POPULATION_SQL},
 latest AS (SELECT * FROM offer_snapshots WHERE snapshot_date = (SELECT max(snapshot_date) FROM offer_snapshots))
 SELECT p.*, o.offer_id, o.channel_code, o.status_code
 FROM population p LEFT JOIN latest o ON p.tactic_id = o.tactic_id AND p.client_id = CAST(o.client_id AS VARCHAR)"""
+
+COHORT_MATURITY_SQL = f"""WITH {POPULATION_SQL},
+asof AS (SELECT max(event_date) AS d FROM tactic_history)
+SELECT campaign, cohort, count(*) AS assignment_rows, max(start_date) AS last_start_date,
+       max(end_date) AS last_end_date, CAST(quantile_disc(window_days, 0.5) AS INTEGER) AS median_window,
+       CAST(date_diff('day', max(start_date), (SELECT d FROM asof)) AS INTEGER) AS elapsed_days,
+       CASE WHEN max(end_date) >= (SELECT d FROM asof) THEN 'OPEN' ELSE 'CLOSED' END AS status
+FROM population GROUP BY campaign, cohort"""
+
+_ASSIGNMENT_KEYS = (
+    "campaign, client_id, tactic_id, start_date, end_date, test_group, report_group, treatment_code, "
+    "channel, strategy_code, extra1, extra2, extra3, cohort, window_days"
+)
+
+DUPLICATE_LOAD_REPORT_SQL = f"""
+WITH per_row AS (SELECT *, count(*) AS copies FROM tactic_history GROUP BY ALL),
+projected AS (
+  SELECT event_date, copies, substr(tactic_id, 8, 3) AS campaign,
+         regexp_replace(trim(raw_client_id), '^0+(.)', '\\1') AS client_id, tactic_id, start_date, end_date,
+         trim(test_group) AS test_group, trim(report_group) AS report_group, treatment_code, channel,
+         strategy_code, extra1, extra2, extra3, strftime(start_date, '%Y-%m') AS cohort,
+         CAST(date_diff('day', start_date, end_date) AS INTEGER) AS window_days
+  FROM per_row
+),
+marked AS (SELECT *, min(event_date) OVER (PARTITION BY {_ASSIGNMENT_KEYS}) AS first_load FROM projected)
+SELECT event_date, CAST(sum(copies) AS BIGINT) AS rows, CAST(sum(copies - 1) AS BIGINT) AS exact_repeats,
+       CAST(sum(CASE WHEN event_date > first_load THEN copies ELSE 0 END) AS BIGINT) AS reloaded_rows,
+       CAST(sum(CASE WHEN event_date = first_load THEN copies ELSE 0 END) AS BIGINT) AS first_load_rows
+FROM marked GROUP BY event_date"""

@@ -45,6 +45,14 @@ def run_all_campaigns(
     return RunResult(read_stored_curves(spark, f"{out_dir}/curves"), read_stored_breakdown(spark, f"{out_dir}/breakdown"))
 
 
+def union_results(*results: RunResult) -> RunResult:
+    """Stack the curves and breakdowns of several runs, keeping repeats."""
+    curves, breakdown = results[0].curves, results[0].breakdown
+    for r in results[1:]:
+        curves, breakdown = curves.unionByName(r.curves), breakdown.unionByName(r.breakdown)
+    return RunResult(curves, breakdown)
+
+
 def run_campaign_analysis(
     tables: Tables, campaign: str, include_engagement: bool = True, out_dir: str | None = None
 ) -> RunResult:

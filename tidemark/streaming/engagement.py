@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.engagement import STANDARD_CODES, flag_column, date_column, join_feedback_events, pivot_engagement
+from tidemark.plans.workspace import cut_lineage
 from tidemark.streaming.upserts import ChangeLogTable
 
 ENGAGEMENT_KEYS = ("client_id", "tactic_id")
@@ -37,8 +38,13 @@ def start_engagement_flags(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the query that upserts changed (client, tactic) rows into ``table``."""
-    flags = engagement_stream(events_stream, recipients, email_tactic_ids)
+    """Start the query that upserts changed (client, tactic) rows into ``table``.
+
+    The email tactic list is derived from the assignment history; it is
+    written once as a table so micro-batches do not recompute it.
+    """
+    tactics = cut_lineage(email_tactic_ids.select("tactic_id").distinct(), "email-tactics")
+    flags = engagement_stream(events_stream, recipients, tactics)
     writer = flags.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.columns import days_between, month_index
 from tidemark.operators.attribution import window_buckets
 from tidemark.operators.outcomes import MetricDefinition, card_usage
+from tidemark.plans.workspace import cut_lineage
 from tidemark.schemas import POPULATION_COLUMNS
 from tidemark.streaming.upserts import ChangeLogTable
 
@@ -68,7 +69,12 @@ def start_usage_attribution(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    matched = attribution_stream(txn_stream, population)
+    """Start the query that upserts matched assignments into ``table``.
+
+    The static population is written once as a table first: a stream-static
+    join re-executes its static side's plan on every micro-batch.
+    """
+    matched = attribution_stream(txn_stream, cut_lineage(population, "usage-population"))
     writer = matched.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
