@@ -471,11 +471,11 @@ SELECT p.*, o.offer_id, o.channel_code, o.status_code
 FROM population p LEFT JOIN latest o ON p.tactic_id = o.tactic_id AND p.client_id = CAST(o.client_id AS VARCHAR)"""
 
 COHORT_MATURITY_SQL = f"""WITH {POPULATION_SQL},
-asof AS (SELECT max(event_date) AS d FROM tactic_history)
+load_day AS (SELECT max(event_date) AS d FROM tactic_history)
 SELECT campaign, cohort, count(*) AS assignment_rows, max(start_date) AS last_start_date,
        max(end_date) AS last_end_date, CAST(quantile_disc(window_days, 0.5) AS INTEGER) AS median_window,
-       CAST(date_diff('day', max(start_date), (SELECT d FROM asof)) AS INTEGER) AS elapsed_days,
-       CASE WHEN max(end_date) >= (SELECT d FROM asof) THEN 'OPEN' ELSE 'CLOSED' END AS status
+       CAST(date_diff('day', max(start_date), (SELECT d FROM load_day)) AS INTEGER) AS elapsed_days,
+       CASE WHEN max(end_date) >= (SELECT d FROM load_day) THEN 'OPEN' ELSE 'CLOSED' END AS status
 FROM population GROUP BY campaign, cohort"""
 
 _ASSIGNMENT_KEYS = (
