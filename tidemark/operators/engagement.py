@@ -39,11 +39,17 @@ def scope_feedback_to_tactics(feedback: DataFrame, tactics: DataFrame) -> DataFr
     return feedback.join(ids, "tactic_id", "left_semi")
 
 
-def join_feedback_events(recipients: DataFrame, events: DataFrame, email_tactic_ids: DataFrame | None = None) -> DataFrame:
+def join_feedback_events(
+    recipients: DataFrame,
+    events: DataFrame,
+    email_tactic_ids: DataFrame | None = None,
+    date_col: str | None = None,
+) -> DataFrame:
     """Events with the client id of their recipient: (client_id, tactic_id, disposition, event_date).
 
     One row per joined pair, so repeats on either side multiply. Recipients
-    without a client id are dropped; the event date is the UTC calendar date.
+    without a client id are dropped; the event date is the UTC calendar date
+    of ``event_ts``, or ``date_col`` when the events already carry a date.
     """
     if email_tactic_ids is not None:
         events = scope_feedback_to_tactics(events, email_tactic_ids)
@@ -56,9 +62,33 @@ def join_feedback_events(recipients: DataFrame, events: DataFrame, email_tactic_
     joined = events.join(
         rec, (events["recipient_hash"] == rec["_r_hash"]) & (events["tactic_id"] == rec["_r_tactic"]), "inner"
     )
-    return joined.select(
-        "client_id", events["tactic_id"], "disposition", utc_date(events["event_ts"]).alias("event_date")
-    )
+    day = events[date_col] if date_col else utc_date(events["event_ts"])
+    return joined.select("client_id", events["tactic_id"], "disposition", day.alias("event_date"))
+
+
+def daily_feedback(events: DataFrame) -> DataFrame:
+    """Events reduced to distinct (recipient, tactic, disposition, UTC day) rows.
+
+    Flags and first or latest dates do not depend on how often an event
+    repeats, so the engagement pivot joins these rows instead of raw events:
+    a recipient with millions of repeated opens costs one row per day, and
+    partial aggregation removes the repeats before any shuffle.
+    """
+    return events.select(
+        "recipient_hash", "tactic_id", "disposition", utc_date("event_ts").alias("event_date")
+    ).distinct()
+
+
+def engagement_from_events(
+    recipients: DataFrame,
+    events: DataFrame,
+    email_tactic_ids: DataFrame | None = None,
+    codes: Mapping[int, str] = STANDARD_CODES,
+    pick: str = "last",
+) -> DataFrame:
+    """The engagement pivot straight from the vendor tables, via ``daily_feedback``."""
+    feedback = join_feedback_events(recipients, daily_feedback(events), email_tactic_ids, date_col="event_date")
+    return pivot_engagement(feedback, codes, pick)
 
 
 def pivot_engagement(feedback: DataFrame, codes: Mapping[int, str] = STANDARD_CODES, pick: str = "last") -> DataFrame:

@@ -28,10 +28,11 @@ from tidemark.operators.curves import (
     offset_when,
 )
 from tidemark.operators.engagement import (
+    STANDARD_CODES,
     WITH_BOUNCES,
+    engagement_from_events,
     join_feedback_events,
     join_sent_to_targeted,
-    pivot_engagement,
 )
 from tidemark.operators.outcomes import MetricDefinition, outcome_events, standard_metrics
 from tidemark.operators.population import email_tactics, filter_channel, load_population
@@ -158,7 +159,13 @@ class Analysis:
     @cached_property
     def engagement(self) -> DataFrame:
         """Per client and tactic flags and latest dates, bounces included."""
-        return pivot_engagement(self.feedback, WITH_BOUNCES)
+        return self.engagement_pivot(WITH_BOUNCES, "last")
+
+    def engagement_pivot(self, codes=STANDARD_CODES, pick: str = "last") -> DataFrame:
+        """The engagement pivot from events reduced to distinct days first."""
+        return engagement_from_events(
+            self.tables["email_recipients"], self.tables["email_events"], email_tactics(self.population), codes, pick
+        )
 
     @cached_property
     def enriched(self) -> DataFrame:

@@ -52,7 +52,7 @@ from tidemark.operators.reporting import latest_cohorts as latest_cohorts_op
 from tidemark.operators.reporting import rollup_curves as rollup_op
 from tidemark.operators.reporting import run_summary as run_summary_op
 from tidemark.operators.reporting import top_values as top_values_op
-from tidemark.operators.engagement import STANDARD_CODES, join_sent_to_targeted, pivot_engagement
+from tidemark.operators.engagement import STANDARD_CODES, join_sent_to_targeted
 from tidemark.operators.outcomes import (
     card_acquisition,
     card_activation,
@@ -199,12 +199,12 @@ def feedback_with_clients(spark: SparkSession, root: str) -> DataFrame:
 
 def email_engagement_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Per client and tactic: sent, opened, clicked, unsubscribed flags and latest dates."""
-    return pivot_engagement(_analysis(spark, root).feedback, STANDARD_CODES, pick="last")
+    return _analysis(spark, root).engagement_pivot(STANDARD_CODES, "last")
 
 
 def email_engagement_first_dates(spark: SparkSession, root: str) -> DataFrame:
     """As the engagement pivot, with the earliest date of each code."""
-    return pivot_engagement(_analysis(spark, root).feedback, STANDARD_CODES, pick="first")
+    return _analysis(spark, root).engagement_pivot(STANDARD_CODES, "first")
 
 
 def assignment_engagement_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +216,7 @@ def assignment_engagement_enriched(spark: SparkSession, root: str) -> DataFrame:
 def enriched_client_only_parity(spark: SparkSession, root: str) -> DataFrame:
     """Legacy enrichment matching engagement on client alone (multiplies rows)."""
     a = _analysis(spark, root)
-    eng = pivot_engagement(a.feedback, STANDARD_CODES).withColumn("pivot_tactic_id", F.col("tactic_id"))
+    eng = a.engagement_pivot(STANDARD_CODES).withColumn("pivot_tactic_id", F.col("tactic_id"))
     out = enrich_with_engagement(a.attributed, eng, on=("client_id",), keep=("pivot_tactic_id",))
     return out.select(*POPULATION_COLUMNS, *ATTRIBUTION_COLUMNS, "pivot_tactic_id", *ENGAGEMENT_COLUMNS)
 
@@ -224,8 +224,7 @@ def enriched_client_only_parity(spark: SparkSession, root: str) -> DataFrame:
 def email_sent_targeted(spark: SparkSession, root: str) -> DataFrame:
     """Everyone targeted by email, with send flag, latest send date and days to send."""
     a = _analysis(spark, root)
-    eng = pivot_engagement(a.feedback, STANDARD_CODES)
-    return join_sent_to_targeted(pop.filter_channel(a.population), eng)
+    return join_sent_to_targeted(pop.filter_channel(a.population), a.engagement_pivot(STANDARD_CODES))
 
 
 # Curves -----------------------------------------------------------------------
@@ -388,7 +387,8 @@ def final_day_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lift(spark: SparkSession, root: str) -> DataFrame:
-    rolled = rollup_op(_all_curves(spark, root), carry_forward=True)
+    # The roll-up feeds the control, arm and pooled branches of the lift.
+    rolled = cut_lineage(rollup_op(_all_curves(spark, root), carry_forward=True))
     return lift_curves_op(rolled, Tables(spark, root)["group_labels"])
 
 
