@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import days_between, month_index
+from tidemark.sources.tables import require_columns
 
 def daily_event_hits(events: DataFrame) -> DataFrame:
     """(metric, client_id, success_date, hits): events reduced to one row per day."""
@@ -38,6 +39,8 @@ def window_buckets(df: DataFrame, start: str = "start_date", end: str = "end_dat
 
 def _match(population: DataFrame, daily: DataFrame, metric_col: str, end_col: str) -> DataFrame:
     """Population rows (one per touched month) left-joined to their events in window."""
+    require_columns(population, ("client_id", "start_date", end_col, metric_col), "attribution population")
+    require_columns(daily, ("metric", "client_id", "success_date", "hits"), "attribution events")
     ev = daily.select(
         F.col("metric").alias("_e_metric"),
         F.col("client_id").alias("_e_client"),

@@ -33,6 +33,7 @@ from tidemark.functions.columns import (
     trimmed,
 )
 from tidemark.schemas import CELL
+from tidemark.sources.tables import require_columns
 
 
 def curve_input(df: DataFrame, metric: str | Column, offset: Column, cell: Sequence[str] = CELL) -> DataFrame:
@@ -94,6 +95,7 @@ def cumulative_curves(
     the plan has no self-join and the input is computed once.
     """
     keys = [*cell, "metric"]
+    require_columns(rows, (*keys, "window_days", "offset"), "curve rows")
     not_null = F.lit(True)
     for c in cell:
         not_null = not_null & F.col(c).isNotNull()
@@ -183,6 +185,7 @@ def channel_breakdown(attributed: DataFrame, cell: Sequence[str] = CELL) -> Data
     Successes after the cell's median window count here though not on the
     curve; null key parts form their own groups.
     """
+    require_columns(attributed, (*cell, "channel", "success_flag"), "channel breakdown")
     return (
         attributed.groupBy(*cell, channel_label().alias("channel"))
         .agg(F.count(F.lit(1)).alias("client_count"), F.sum("success_flag").cast("bigint").alias("success_count"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import days_between, normalize_client_id, utc_date
+from tidemark.sources.tables import require_columns
 
 # Disposition codes and the name each gets in flag and date columns.
 STANDARD_CODES: Mapping[int, str] = {1: "sent", 2: "opened", 3: "clicked", 4: "unsubscribed"}
@@ -100,6 +101,7 @@ def pivot_engagement(feedback: DataFrame, codes: Mapping[int, str] = STANDARD_CO
     """
     if pick not in ("last", "first"):
         raise ValueError("pick must be 'last' or 'first'")
+    require_columns(feedback, ("client_id", "tactic_id", "disposition", "event_date"), "engagement feedback")
     choose = F.max if pick == "last" else F.min
     aggs = []
     for code, name in codes.items():

@@ -203,9 +203,16 @@ def label_groups(curves: DataFrame, labels: DataFrame) -> DataFrame:
     return out.select(*curves.columns, "test_group_label", "test_group_role", "report_group_label")
 
 
-def sort_curves(curves: DataFrame) -> DataFrame:
-    """Export order: metric blocks (primary, secondary, email), then cell and day."""
-    rank = F.coalesce(
+def metric_rank():
+    """Position of a metric in export order: primary, secondary, then the email curves."""
+    return F.coalesce(
         F.array_position(F.array(*[F.lit(m) for m in METRIC_ORDER]), F.col("metric")), F.lit(len(METRIC_ORDER) + 1)
     )
-    return curves.orderBy(rank, "metric", "campaign", "cohort", "test_group", "report_group", "day")
+
+
+EXPORT_ORDER = ("campaign", "cohort", "test_group", "report_group", "day")
+
+
+def sort_curves(curves: DataFrame) -> DataFrame:
+    """Export order: metric blocks (primary, secondary, email), then cell and day."""
+    return curves.orderBy(metric_rank(), "metric", *EXPORT_ORDER)

@@ -61,13 +61,14 @@ from tidemark.operators.outcomes import (
     wallet_provisioning,
 )
 from tidemark.plans.analysis import ATTRIBUTION_COLUMNS, EMAIL_DATES, EMAIL_FLAGS, Analysis
-from tidemark.plans.runs import run_all_campaigns, run_campaign_analysis
+from tidemark.plans.runs import read_stored_breakdown, run_all_campaigns, run_campaign_analysis
 from tidemark.plans.workspace import cut_lineage, new_run_dir
 from tidemark.schemas import CELL, CURVE_COLUMNS, POPULATION_COLUMNS
 from tidemark.sources.files import (
     materialize_outcome,
     read_curves_csv,
     read_materialized_outcome,
+    write_partitioned,
     write_results_csv,
     write_results_partitioned,
 )
@@ -270,8 +271,10 @@ def email_engagement_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_breakdown_all_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    """Clients, primary successes and rate per cell and channel."""
-    return _analysis(spark, root).breakdown()
+    """Clients, primary successes and rate per cell and channel, stored as a table by campaign."""
+    path = new_run_dir(spark, "breakdown")
+    write_partitioned(_analysis(spark, root).breakdown(), path, ("campaign",))
+    return read_stored_breakdown(spark, path)
 
 
 # Whole runs, stores and exports -----------------------------------------------
