@@ -8,7 +8,6 @@ reader of the same table sees the same types.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -85,7 +84,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "email_events": ("recipient_hash", "tactic_id", "disposition", "event_ts"),
     "campaign_catalog": ("campaign", "campaign_name", "success_type", "primary_metric", "secondary_metric"),
     "group_labels": ("campaign", "axis", "code", "label", "role"),
-    "offer_snapshots": ("offer_id", "client_id", "tactic_id", "channel_code", "status_code", "snapshot_date"),
+    "offer_snapshots": ("offer_id", "client_id", "tactic_id", "channel_code", "status_code", "detail_json", "snapshot_date"),
     "client_profiles": ("client_id", "region"),
 }
 
@@ -115,5 +114,3 @@ BREAKDOWN_COLUMNS = tuple(f.name for f in BREAKDOWN_SCHEMA.fields)
 METRIC_ORDER = (
     "PRIMARY", "SECONDARY", "EMAIL_SENT", "EMAIL_OPEN", "EMAIL_CLICK", "EMAIL_UNSUB", "EMAIL_BOUNCE",
 )
-
-LIFT_SCHEMA_EXTRA = _struct(("lower", DoubleType()), ("upper", DoubleType()), ("significant", BooleanType()))
