@@ -229,3 +229,28 @@ def test_unknown_campaign_gives_empty_tables_with_full_schema(spark):
     curves, breakdown = a.curves(), a.breakdown()
     assert curves.count() == 0 and breakdown.count() == 0
     assert tuple(curves.columns) == CURVE_COLUMNS
+
+
+def test_compare_runs_counts_rows_and_mismatches(spark):
+    from tidemark.operators.quality import compare_runs
+
+    cols = "campaign string, cohort string, test_group string, report_group string, metric string, day int, window_days int, client_count bigint, success_count bigint, rate double"
+    expected = spark.createDataFrame(
+        [("A", "2025-01", "TG1", None, "PRIMARY", 0, 3, 10, 1, 10.0),
+         ("A", "2025-01", "TG1", None, "PRIMARY", 1, 3, 10, 2, 20.0),
+         ("B", "2025-01", "TG1", "RG1", "PRIMARY", 0, 3, 5, 1, 20.0)], cols)
+    actual = spark.createDataFrame(
+        [("A", "2025-01", "TG1", None, "PRIMARY", 0, 3, 10, 1, 10.0),
+         ("A", "2025-01", "TG1", None, "PRIMARY", 1, 3, 10, 3, 30.0),
+         ("C", "2025-02", "TG4", "RG2", "PRIMARY", 0, 3, 4, 0, 0.0)], cols)
+    got = {r.campaign: tuple(r)[1:] for r in compare_runs(expected, actual).collect()}
+    assert got == {"A": (2, 2, 0, 0, 1), "B": (1, 0, 1, 0, 0), "C": (0, 1, 0, 1, 0)}
+
+
+def test_lift_with_an_explicit_control_and_level(spark):
+    rolled = spark.createDataFrame(
+        LIFT_INPUT, "campaign string, cohort string, metric string, axis string, group_code string, day int, client_count bigint, success_count bigint"
+    ).withColumn("rate", F.lit(0.0))
+    labels = spark.createDataFrame([], INPUT_SCHEMAS["group_labels"])
+    out = {r.arm: r for r in lift_confidence(lift_curves(rolled, labels, control_code="TG7"), level=0.95).collect()}
+    assert round(out["TG4"].lift, 4) == 2.5 and round(out["TG4"].lower, 4) == 1.8644

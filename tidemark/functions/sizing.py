@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+# Outcome of the size check per session and plan, so a dimension table read
+# again in the same session is not counted again.
+_WITHIN_BOUND: dict[tuple[int, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _WITHIN_BOUND:
+        _WITHIN_BOUND[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _WITHIN_BOUND[key] else df

@@ -8,6 +8,8 @@ difference of two proportions.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,15 +39,19 @@ def campaign_controls(codes: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def lift_curves(rolled: DataFrame, labels: DataFrame) -> DataFrame:
+def lift_curves(rolled: DataFrame, labels: DataFrame, control_code: str | None = None) -> DataFrame:
     """Lift of each treated arm and of the pooled arms against the campaign's control.
 
     ``rolled`` is a test-group roll-up (carried forward, so denominators stay
-    whole). A row is produced where both sides have clients that day; rates
-    are unrounded percentages.
+    whole). The control is ``control_code`` when given, else the campaign's
+    label marked CONTROL, else its alphabetically last code. A row is produced
+    where both sides have clients that day; rates are unrounded percentages.
     """
     tg = rolled.filter(F.col("axis") == "test_group")
-    controls = campaign_controls(tg.select("campaign", F.col("group_code").alias("test_group")).distinct(), labels)
+    if control_code is None:
+        controls = campaign_controls(tg.select("campaign", F.col("group_code").alias("test_group")).distinct(), labels)
+    else:
+        controls = tg.select("campaign").distinct().withColumn("control", F.lit(control_code))
     t = tg.join(controls, "campaign", "inner")
     ctrl = t.filter(F.col("group_code") == F.col("control")).select(
         *LIFT_KEYS, F.col("client_count").alias("control_clients"), F.col("success_count").alias("control_successes")
@@ -67,8 +73,14 @@ def lift_curves(rolled: DataFrame, labels: DataFrame) -> DataFrame:
     ).select(*LIFT_COLUMNS)
 
 
-def lift_confidence(lift: DataFrame, z: float = Z_95) -> DataFrame:
-    """Add Wald interval bounds (points) and whether the interval excludes zero."""
+def lift_confidence(lift: DataFrame, z: float = Z_95, level: float | None = None) -> DataFrame:
+    """Add Wald interval bounds (points) and whether the interval excludes zero.
+
+    ``level`` (e.g. 0.9) replaces the default 95% quantile ``z`` with the
+    two-sided normal quantile of that level.
+    """
+    if level is not None:
+        z = NormalDist().inv_cdf(0.5 + level / 2)
     p1 = F.col("test_successes") / F.col("test_clients")
     p0 = F.col("control_successes") / F.col("control_clients")
     se = F.sqrt(p1 * (F.lit(1.0) - p1) / F.col("test_clients") + p0 * (F.lit(1.0) - p0) / F.col("control_clients"))
