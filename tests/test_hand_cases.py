@@ -254,3 +254,16 @@ def test_lift_with_an_explicit_control_and_level(spark):
     labels = spark.createDataFrame([], INPUT_SCHEMAS["group_labels"])
     out = {r.arm: r for r in lift_confidence(lift_curves(rolled, labels, control_code="TG7"), level=0.95).collect()}
     assert round(out["TG4"].lift, 4) == 2.5 and round(out["TG4"].lower, 4) == 1.8644
+
+
+def test_repeated_events_expand_back_into_rows_in_chunks(spark):
+    from tidemark.operators.attribution import REPEAT_CHUNK, join_outcomes_in_window
+
+    pop = spark.createDataFrame(
+        [("C", "1", jan(1), jan(4), "m")], "campaign string, client_id string, start_date date, end_date date, metric_name string"
+    )
+    many = REPEAT_CHUNK * 2 + 5
+    events = spark.createDataFrame([("m", "1", jan(2))] * many + [("m", "1", jan(3))], "metric string, client_id string, success_date date")
+    pairs = join_outcomes_in_window(pop, events)
+    counts = {r.success_date: r["count"] for r in pairs.groupBy("success_date").count().collect()}
+    assert counts == {jan(2): many, jan(3): 1}

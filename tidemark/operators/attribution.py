@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import days_between, month_index
 from tidemark.sources.tables import require_columns
 
+# Largest array built when expanding a day's repeated events back into rows.
+REPEAT_CHUNK = 1024
+
+
 def daily_event_hits(events: DataFrame) -> DataFrame:
     """(metric, client_id, success_date, hits): events reduced to one row per day."""
     return events.groupBy("metric", "client_id", "success_date").agg(F.count(F.lit(1)).alias("hits"))
@@ -71,13 +75,18 @@ def join_outcomes_in_window(
     joined = _match(population, daily, metric_col, end_col)
     base = list(population.columns)
     # An assignment without any match yields one null row per touched month; keep one.
-    # Repeated events were counted into hits; expand them back into rows.
-    repeats = F.explode(F.array_repeat(F.lit(1), F.col("_e_hits").cast("int")))
-    matched = (
-        joined.filter(F.col("_e_date").isNotNull())
-        .select(*base, F.col("_e_date").alias("success_date"), repeats.alias("_one"))
-        .drop("_one")
+    # Repeated events were counted into hits; expand them back into rows in
+    # chunks, so no array holds more than REPEAT_CHUNK elements however many
+    # times one card repeats an event on one day.
+    hits = F.col("_e_hits")
+    chunks = F.explode(F.sequence(F.lit(0), ((hits - 1) / F.lit(REPEAT_CHUNK)).cast("long")))
+    matched = joined.filter(F.col("_e_date").isNotNull()).select(
+        *base, F.col("_e_date").alias("success_date"), hits.alias("_hits"), chunks.alias("_chunk")
     )
+    in_chunk = F.least(F.lit(REPEAT_CHUNK).cast("long"), F.col("_hits") - F.col("_chunk") * F.lit(REPEAT_CHUNK))
+    matched = matched.select(
+        *base, "success_date", F.explode(F.array_repeat(F.lit(1), in_chunk.cast("int"))).alias("_one")
+    ).drop("_one")
     unmatched = (
         joined.groupBy(*base)
         .agg(F.max(F.col("_e_date").isNotNull().cast("int")).alias("_any"))
