@@ -150,18 +150,22 @@ def approx_unique_clients(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outcome_card_acquisition(spark: SparkSession, root: str) -> DataFrame:
+    """Card acquisition events: issued cards in active or approved status, dated by issue."""
     return card_acquisition().events(Tables(spark, root))
 
 
 def outcome_card_activation(spark: SparkSession, root: str) -> DataFrame:
+    """Card activation events: qualifying issued cards, dated by activation."""
     return card_activation().events(Tables(spark, root))
 
 
 def outcome_card_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Card usage events: qualifying point-of-sale transactions, client taken from the card number."""
     return card_usage().events(Tables(spark, root))
 
 
 def outcome_wallet_provisioning(spark: SparkSession, root: str) -> DataFrame:
+    """Wallet provisioning events: zero-amount token checks on the debit card by a flagged wallet."""
     return wallet_provisioning().events(Tables(spark, root))
 
 
@@ -246,22 +250,27 @@ def secondary_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def email_sent_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative share of email-targeted assignments that were sent an email."""
     return _curves(spark, root, ["EMAIL_SENT"])
 
 
 def email_open_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative share of sent assignments whose email was opened."""
     return _curves(spark, root, ["EMAIL_OPEN"])
 
 
 def email_click_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative share of sent assignments whose email was clicked."""
     return _curves(spark, root, ["EMAIL_CLICK"])
 
 
 def email_unsub_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative share of sent assignments that unsubscribed."""
     return _curves(spark, root, ["EMAIL_UNSUB"])
 
 
 def email_bounce_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative share of sent assignments whose email bounced."""
     return _curves(spark, root, ["EMAIL_BOUNCE"])
 
 
