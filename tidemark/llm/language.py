@@ -21,15 +21,22 @@ from pyspark.sql import types as T
 from tidemark.llm.samples import sample_per_label
 
 UNKNOWN = "und"
-#: Excerpts per language and their length in characters: a dictionary takes at most 64 x 1,024.
-SAMPLE_DOCS, EXCERPT_CHARS = 64, 1024
+#: Excerpts per language and their length in characters: short ones, so that a wrongly labelled or copied text weighs little.
+SAMPLE_DOCS, EXCERPT_CHARS = 256, 256
 #: Blocks are compressed on their own, so that a long text can't serve as its own dictionary.
-BLOCK_BYTES = 2048
-LEVEL = 3
+BLOCK_BYTES = 1024
+LEVEL = 9
 #: The least lead over the runner-up, as a share of its size, for a certain answer.
 LEAST_MARGIN = 0.01
 
 LETTER = re.compile(r"[^\W\d_]")
+#: ASCII marks and digits say nothing about the language.
+MARKS = bytes(b for b in range(33, 127) if not chr(b).isalpha())
+
+
+def letters(text: str) -> bytes:
+    """The text in lower case without marks and digits."""
+    return text.lower().encode().translate(None, MARKS)
 
 
 def learn_dictionaries(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
@@ -38,7 +45,7 @@ def learn_dictionaries(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     excerpt = F.substr("text", (F.pmod(F.xxhash64("id"), F.greatest(F.char_length("text") - EXCERPT_CHARS, F.lit(1))) + 1).cast("int"), F.lit(EXCERPT_CHARS))
     sample = sample_per_label(own.select("id", "text"), own.where(F.trim("text") != "").select("id", "label"), SAMPLE_DOCS)
     excerpts = sample.groupBy("label").agg(F.array_sort(F.collect_list(F.struct("id", excerpt.alias("text")))).alias("found"))
-    return {row["label"]: "\n".join(x["text"] for x in row["found"]).encode() for row in excerpts.orderBy("label").collect()}
+    return {row["label"]: b"\n".join(letters(x["text"]) for x in row["found"]) for row in excerpts.orderBy("label").collect()}
 
 
 class Identifier:
@@ -54,7 +61,7 @@ class Identifier:
         """Language, score and whether the margin suffices."""
         if not self.languages or not text or not LETTER.search(text):
             return UNKNOWN, 0.0, False
-        data = text.encode()
+        data = letters(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
         sizes = np.array([sum(len(c.compress(block)) for block in blocks) for c in self.compressors], float)
         best = int(sizes.argmin())
