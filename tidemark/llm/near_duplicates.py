@@ -4,11 +4,11 @@ Documents are sets of word shingles. Documents with equal sets form one class,
 and only one of each class goes on. A minwise token is shared by two sets with
 a probability equal to their similarity. Each tree splits the classes by one
 such token; nodes that stay large are split again by further tokens, chosen by
-the node, until every node is small enough to compare all of its members.
+the tree, until every node is small enough to compare all of its members.
 Independent trees repeat this, so that a pair missed in one is met in another.
 
 Large groups of near copies never become small nodes. Their members are first
-compared with one pivot per node; a node whose members are already connected
+compared with a few pivots; a node whose members are already connected
 needs no more work, so a group of any size costs time in proportion to it.
 Every link is confirmed on the full sets.
 """
@@ -16,6 +16,7 @@ Every link is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ IS_WORD = byte_class(b" \t\n\v\f\r", others=True)
 #: Minwise tokens of a document, and trees; each tree starts with a token of its own.
 TOKENS = 32
 TREES = 16
-#: Nodes of up to so many classes are compared pair by pair.
-SMALL_NODE = 24
+#: A node with at most about so many pairs that aren't connected yet is compared pair by pair.
+SMALL_NODE = 4096
 #: Pairs sharing fewer tokens are skipped: at similarity 0.8, fewer than one pair in 20,000.
 LEAST_SHARED = 16
 
@@ -111,32 +112,37 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_
 
 
 def pivot_pairs(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each class with the node pivot that it shares most tokens with."""
-    pivots = nodes.groupBy("node").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = nodes.join(pivots, "node").where("id != b").select(F.col("id").alias("a"), "b")
-    return likely_pairs(pairs, classes).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
+    """Each class with a pivot of every node that it is in, if they share enough tokens. Every tree has pivots of its own."""
+    pivots = nodes.groupBy("node").agg(F.min_by("id", F.xxhash64("tree", "id")).alias("b"))
+    return likely_pairs(nodes.join(pivots, "node").where("id != b").select(F.col("id").alias("a"), "b"), classes)
 
 
 def pairs_between(nodes: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of classes that meet in a small node and are not connected yet; large nodes are split until none is left."""
-    nodes = nodes.join(components.withColumnRenamed("vertex", "id"), "id", "left").select("node", "id", F.coalesce("component", "id").alias("component"))
-    nodes, found = cut_lineage(nodes, "nodes"), None
-    for _ in range(TOKENS):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        open_nodes = cut_lineage(nodes.join(sizes.select("node", "n"), "node"), "open-nodes")
-        small = open_nodes.where(F.col("n") <= SMALL_NODE).drop("n")
+    """Pairs of classes that meet in a node with few of them and are not connected yet.
+
+    Larger nodes are split by one token after another. If a node is still large
+    after all, its members share every token; each is paired with the lowest.
+    """
+    nodes = nodes.join(components.withColumnRenamed("vertex", "id"), "id", "left").select("tree", "node", "id", F.coalesce("component", "id").alias("component"))
+    nodes, found = cut_lineage(nodes, "nodes"), []
+    for level in range(1, TOKENS + 1):
+        parts = nodes.groupBy("node", "component").agg(F.count("*").alias("n"), F.min("id").alias("lowest"))
+        sizes = parts.groupBy("node").agg((F.sum("n") * (F.sum("n") - F.max("n"))).alias("pairs"), F.min("lowest").alias("lowest"))
+        open_nodes = cut_lineage(nodes.join(sizes.where("pairs > 0"), "node"), "open-nodes")
+        small = open_nodes.where(F.col("pairs") <= SMALL_NODE)
         other = small.select("node", F.col("id").alias("b"), F.col("component").alias("component_b"))
-        pairs = small.join(other, "node").where("id < b AND component != component_b").select(F.col("id").alias("a"), "b").distinct()
-        found = pairs if found is None else found.union(pairs)
-        large = open_nodes.where(F.col("n") > SMALL_NODE)
+        found.append(small.join(other, "node").where("id < b AND component != component_b").select(F.col("id").alias("a"), "b"))
+        large = open_nodes.where(F.col("pairs") > SMALL_NODE)
         if large.isEmpty():
             break
-        # Two tokens, chosen by the node, so that similar classes stay together in at least one branch more often than not.
-        step = F.pmod(F.col("node"), F.lit(TOKENS)).cast("int")
-        branches = F.explode(F.array(*[F.pmod(step + k * (F.pmod(F.shiftright("node", 8), F.lit(TOKENS - 1)).cast("int") + 1), F.lit(TOKENS)) for k in (0, 1)]))
-        split = large.select("node", "id", "component", branches.alias("token")).join(classes.select("id", "tokens"), "id")
-        nodes = cut_lineage(split.select(F.xxhash64("node", "token", F.element_at("tokens", F.col("token") + 1)).alias("node"), "id", "component"), "nodes")
-    return found.distinct()
+        if level == TOKENS:
+            found.append(large.where("id != lowest").select(F.col("id").alias("a"), F.col("lowest").alias("b")))
+            break
+        # An odd step leads each tree through all tokens, in an order of its own.
+        token = F.pmod(F.col("tree") + level * (2 * F.col("tree") + 1), F.lit(TOKENS))
+        split = large.join(classes.select("id", "tokens"), "id")
+        nodes = cut_lineage(split.select("tree", F.xxhash64("node", F.get("tokens", token)).alias("node"), "id", "component"), "nodes")
+    return reduce(DataFrame.union, found).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,7 +163,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     digest = ["n_shingles", "sum", "fold"]
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*digest).agg(F.min("doc_id").alias("id"), F.any_value("tokens").alias("tokens"))
     classes = cut_lineage(classes, "classes")
-    nodes = classes.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select("id", F.xxhash64("tree", "token").alias("node"))
+    nodes = classes.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select("tree", "id", F.xxhash64("tree", "token").alias("node"))
     shared = nodes.groupBy("node").count().where("count > 1").select("node")
     nodes = cut_lineage(nodes.join(shared, "node"), "nodes")
     links = confirmed(pivot_pairs(nodes, classes), docs, shingle_words, similarity_pct)
