@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,7 @@ IS_WORD = byte_class(b" \t\n\v\f\r", others=True)
 TOKENS = 32
 TREES = 16
 #: A node with at most about so many pairs that aren't connected yet is compared pair by pair.
-SMALL_NODE = 4096
+SMALL_NODE = 1024
 #: Pairs sharing fewer tokens are skipped: at similarity 0.8, fewer than one pair in 20,000.
 LEAST_SHARED = 16
 
@@ -77,12 +77,9 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(sign, T.StructType([docs.schema[0], *fields]))
 
 
-def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share enough minwise tokens, with their number as ``shared``."""
-    own = classes.select(F.col("id").alias("a"), F.col("tokens").alias("tokens_a"))
-    other = classes.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b"))
-    shared = F.size(F.filter(F.zip_with("tokens_a", "tokens_b", lambda x, y: x == y), lambda same: same))
-    return pairs.distinct().join(own, "a").join(other, "b").select("a", "b", shared.alias("shared")).where(F.col("shared") >= LEAST_SHARED)
+def likely(tokens_a: Column, tokens_b: Column) -> Column:
+    """Whether two classes share enough minwise tokens to be worth comparing in full."""
+    return F.size(F.filter(F.zip_with(tokens_a, tokens_b, lambda x, y: x == y), lambda same: same)) >= LEAST_SHARED
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_pct: int) -> DataFrame:
@@ -111,27 +108,30 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_
     return cut_lineage(both.select("a", "b", "of_a", "of_b").mapInArrow(compare, pairs.schema), "links")
 
 
-def pivot_pairs(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    """Each class with a pivot of every node that it is in, if they share enough tokens. Every tree has pivots of its own."""
-    pivots = nodes.groupBy("node").agg(F.min_by("id", F.xxhash64("tree", "id")).alias("b"))
-    return likely_pairs(nodes.join(pivots, "node").where("id != b").select(F.col("id").alias("a"), "b"), classes)
+def pivot_pairs(nodes: DataFrame) -> DataFrame:
+    """Each class with a pivot of every node that it is in, if the two are likely similar. Every tree has pivots of its own."""
+    first = F.min_by(F.struct("id", "tokens"), F.xxhash64("tree", "id"))
+    pivots = nodes.groupBy("node").agg(first.alias("pivot"))
+    pairs = nodes.join(pivots, "node").where((F.col("id") != F.col("pivot.id")) & likely(F.col("tokens"), F.col("pivot.tokens")))
+    return pairs.select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
 
 
-def pairs_between(nodes: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of classes that meet in a node with few of them and are not connected yet.
+def pairs_between(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Likely pairs of classes that meet in a node with few of them and are not connected yet.
 
     Larger nodes are split by one token after another. If a node is still large
     after all, its members share every token; each is paired with the lowest.
     """
-    nodes = nodes.join(components.withColumnRenamed("vertex", "id"), "id", "left").select("tree", "node", "id", F.coalesce("component", "id").alias("component"))
+    nodes = nodes.join(components.withColumnRenamed("vertex", "id"), "id", "left").select("tree", "node", "id", "tokens", F.coalesce("component", "id").alias("component"))
     nodes, found = cut_lineage(nodes, "nodes"), []
     for level in range(1, TOKENS + 1):
         parts = nodes.groupBy("node", "component").agg(F.count("*").alias("n"), F.min("id").alias("lowest"))
         sizes = parts.groupBy("node").agg((F.sum("n") * (F.sum("n") - F.max("n"))).alias("pairs"), F.min("lowest").alias("lowest"))
         open_nodes = cut_lineage(nodes.join(sizes.where("pairs > 0"), "node"), "open-nodes")
         small = open_nodes.where(F.col("pairs") <= SMALL_NODE)
-        other = small.select("node", F.col("id").alias("b"), F.col("component").alias("component_b"))
-        found.append(small.join(other, "node").where("id < b AND component != component_b").select(F.col("id").alias("a"), "b"))
+        other = small.select("node", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("tokens").alias("tokens_b"))
+        apart = (F.col("id") < F.col("b")) & (F.col("component") != F.col("component_b"))
+        found.append(small.join(other, "node").where(apart & likely(F.col("tokens"), F.col("tokens_b"))).select(F.col("id").alias("a"), "b"))
         large = open_nodes.where(F.col("pairs") > SMALL_NODE)
         if large.isEmpty():
             break
@@ -140,8 +140,7 @@ def pairs_between(nodes: DataFrame, classes: DataFrame, components: DataFrame) -
             break
         # An odd step leads each tree through all tokens, in an order of its own.
         token = F.pmod(F.col("tree") + level * (2 * F.col("tree") + 1), F.lit(TOKENS))
-        split = large.join(classes.select("id", "tokens"), "id")
-        nodes = cut_lineage(split.select("tree", F.xxhash64("node", F.get("tokens", token)).alias("node"), "id", "component"), "nodes")
+        nodes = cut_lineage(large.select("tree", F.xxhash64("node", F.get("tokens", token)).alias("node"), "id", "tokens", "component"), "nodes")
     return reduce(DataFrame.union, found).distinct()
 
 
@@ -163,11 +162,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     digest = ["n_shingles", "sum", "fold"]
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*digest).agg(F.min("doc_id").alias("id"), F.any_value("tokens").alias("tokens"))
     classes = cut_lineage(classes, "classes")
-    nodes = classes.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select("tree", "id", F.xxhash64("tree", "token").alias("node"))
+    nodes = classes.select("id", "tokens", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select("tree", "id", "tokens", F.xxhash64("tree", "token").alias("node"))
     shared = nodes.groupBy("node").count().where("count > 1").select("node")
     nodes = cut_lineage(nodes.join(shared, "node"), "nodes")
-    links = confirmed(pivot_pairs(nodes, classes), docs, shingle_words, similarity_pct)
-    further = likely_pairs(pairs_between(nodes, classes, connected_components(links)), classes)
+    links = confirmed(pivot_pairs(nodes), docs, shingle_words, similarity_pct)
+    further = pairs_between(nodes, connected_components(links))
     links = links.union(confirmed(further, docs, shingle_words, similarity_pct))
     components = connected_components(links).withColumnRenamed("vertex", "id")
     of_class = classes.join(components, "id", "left").select(*digest, F.coalesce("component", "id").alias("component_id"))
