@@ -16,8 +16,11 @@ import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-#: Parts remembered per worker: about 100 MB.
-REMEMBERED_PARTS = 400_000
+#: Parts remembered per worker: about 150 MB.
+REMEMBERED_PARTS = 700_000
+
+#: Marks that a tokenizer always splits from the word before them.
+CLOSING_MARKS = ".,;:!?%&$#*|)\""
 
 #: Marks the first part of a text, which no space precedes.
 FIRST = "\ufdd0"
@@ -46,13 +49,32 @@ class Encoder:
         self.separator_id = max(special)
         self.separator = special[self.separator_id].content
         self.ids: dict[str, bytes] = {}
+        # How the tokenizer sees plain words: what it makes of the space before one, and whether it folds case.
+        self.model = self.tokenizer.model
+        normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.space = split(" a")[0][0][:-1]
+        self.fold = str.lower if normalizer and normalizer.normalize_str("A") == "a" else str
+        self.marks: dict[str, bytes] = {"": b""}
 
     def _plain(self, text: str) -> bytes:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _word(self, key: str) -> bytes | None:
+        """Ids of a part that is an ASCII word with or without marks after it; None for other parts."""
+        space, key = ("", key[1:]) if key[:1] == FIRST else (self.space, key)
+        word = key.rstrip(CLOSING_MARKS)
+        if not (word.isascii() and word.isalpha()):
+            return None
+        marks = key[len(word) :]
+        if marks not in self.marks:
+            self.marks[marks] = self._plain(marks)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(space + self.fold(word))]) + self.marks[marks]
+
     def _learn(self, keys: list[str]) -> None:
-        """Encode parts not met yet in one call, with a special token between them."""
+        """Encode parts not met yet: words by the model alone, the others in few calls, with a special token between them."""
+        self.ids.update((key, ids) for key in keys if (ids := self._word(key)) is not None)
+        keys = [key for key in keys if key not in self.ids]
         texts = [key[1:] if key[:1] == FIRST else " " + key for key in keys]
         if any(self.separator in text for text in texts):
             self.ids.update(zip(keys, map(self._plain, texts)))
