@@ -15,10 +15,12 @@ from tidemark.operators.attribution import enrich_with_engagement
 from tidemark.operators.curves import cumulative_curves, curve_input
 from tidemark.operators.engagement import STANDARD_CODES, pivot_engagement
 from tidemark.operators.lift import lift_confidence, lift_curves
+from tidemark.operators.offers import explode_experiment_tags
 from tidemark.operators.outcomes import MetricDefinition
 from tidemark.operators.reporting import rollup_curves
 from tidemark.plans.analysis import Analysis
-from tidemark.schemas import CURVE_COLUMNS, INPUT_SCHEMAS
+from tidemark.plans.runs import read_stored_curves, refresh_active_cohorts, store_curves
+from tidemark.schemas import CURVE_COLUMNS, CURVE_SCHEMA, INPUT_SCHEMAS
 from tidemark.sources.tables import FrameSet
 
 D = dt.date
@@ -267,3 +269,33 @@ def test_repeated_events_expand_back_into_rows_in_chunks(spark):
     pairs = join_outcomes_in_window(pop, events)
     counts = {r.success_date: r["count"] for r in pairs.groupBy("success_date").count().collect()}
     assert counts == {jan(2): many, jan(3): 1}
+
+
+def test_experiment_tags_need_valid_json(spark):
+    good = '{"Experiments": ["a"], "a": {"type": "x"}}'
+    docs = [good, good.replace('"', "'"), '{"Experiments": "[\\"a\\"]", "a": {"type": "x"}}', good[:-3], None]
+    offers = spark.createDataFrame([(str(i), i, None, doc) for i, doc in enumerate(docs)], "offer_id string, client_id long, snapshot_date date, detail_json string")
+    assert [(r.offer_id, r.experiment, r.type) for r in explode_experiment_tags(offers).collect()] == [("0", "a", "x")]
+
+
+def test_stored_campaign_codes_stay_text(spark, tmp_path):
+    row = ("012", "2024-06", "TG1", "RG1", "PRIMARY", 0, 30, 2, 1, 50.0)
+    store_curves(spark.createDataFrame([row], CURVE_SCHEMA), str(tmp_path / "store"))
+    assert [r.campaign for r in read_stored_curves(spark, str(tmp_path / "store")).collect()] == ["012"]
+
+
+def test_whole_runs_leave_out_campaigns_with_only_a_secondary_metric(spark):
+    catalog = [("ACQ", "Acquisition test", "ACQUISITION", None, "card_usage", "Line", "Cat", "MEASURABLE")]
+    analysis = Analysis(_tables(spark, CASE_A, CASE_A_USAGE, catalog=catalog), include_engagement=False)
+    assert analysis.curves().isEmpty()
+    assert not analysis.curves(["SECONDARY"]).isEmpty()
+
+
+def test_refresh_removes_curves_of_an_emptied_cohort(spark, tmp_path):
+    path = str(tmp_path / "store")
+    stored = [("ACQ", cohort, "TG1", "RG1", "PRIMARY", 0, 3, 1, 0, 0.0) for cohort in ("2024-06", "2025-01")]
+    store_curves(spark.createDataFrame(stored, CURVE_SCHEMA), path, {"run_date": F.lit(jan(1))})
+    # Its only window ends before it starts, so the cohort has no curve any more.
+    tables = _tables(spark, [_history_row("000007", "TG1", "IM", jan(5), jan(3))], CASE_A_USAGE)
+    left = refresh_active_cohorts(Analysis(tables, include_engagement=False), path, jan(2)).collect()
+    assert [(r.cohort, r.cohort_status) for r in left] == [("2024-06", "CLOSED")]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import trimmed
-from tidemark.functions.sizing import bounded_broadcast
 
 METRIC_ROLES = ("PRIMARY", "SECONDARY")
 
@@ -47,12 +46,11 @@ def attach_metrics(population: DataFrame, catalog: DataFrame, roles: Sequence[st
     """Population rows times their campaign's metrics of the given roles.
 
     Adds ``metric_role`` and ``metric_name``; rows of campaigns without such a
-    metric are dropped. The catalog side is broadcast behind a size check.
+    metric are dropped.
     """
     metrics = catalog_metrics(catalog, roles).select(
         F.col("campaign").alias("_m_campaign"), "metric_role", "metric_name"
     )
-    metrics = bounded_broadcast(metrics)
     return population.join(metrics, trimmed(population["campaign"]) == metrics["_m_campaign"], "inner").drop(
         "_m_campaign"
     )
@@ -63,7 +61,7 @@ def resolve_campaign_metrics(population: DataFrame, catalog: DataFrame) -> DataF
     counts = population.groupBy(trimmed("campaign").alias("campaign")).agg(
         F.count(F.lit(1)).alias("population_rows")
     )
-    metrics = bounded_broadcast(catalog_metrics(catalog))
+    metrics = catalog_metrics(catalog)
     return counts.join(metrics, "campaign", "inner").select(
         "campaign", "campaign_name", "success_type", "metric_role", "metric_name", "population_rows"
     )

@@ -228,22 +228,3 @@ curve_out AS (
          round_even(success_count / client_count * 100, 4) AS rate
   FROM curve_counts
 )"""
-
-
-def densify_days(totals: DataFrame, window_col: str = "window_days", default_window: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
-    """One row per input row and day 0..window (a null window means the default).
-
-    Rows whose window is negative give no days.
-    """
-    width = F.coalesce(F.col(window_col), F.lit(default_window))
-    return totals.withColumn(window_col, width).filter(F.col(window_col) >= 0).withColumn(
-        "day", F.explode(F.sequence(F.lit(0), F.col(window_col)))
-    )
-
-
-def union_curves(*curves: DataFrame) -> DataFrame:
-    """Stack curve tables (metrics or campaigns), keeping repeats."""
-    out = curves[0]
-    for c in curves[1:]:
-        out = out.unionByName(c)
-    return out

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 EXPERIMENT_ATTRIBUTES = ("type", "performance", "level", "impact", "method")
 _ATTRIBUTE_SCHEMA = StructType([StructField(a, StringType(), True) for a in EXPERIMENT_ATTRIBUTES])
@@ -86,12 +86,11 @@ def snapshot_overlap(
 def explode_experiment_tags(offers: DataFrame, json_col: str = "detail_json") -> DataFrame:
     """One row per offer row and experiment named in its JSON detail.
 
-    The document is read as a map of top-level keys to raw JSON text; the
-    ``Experiments`` entry is read as an array of names, and each name's own
-    entry as an object of the five attributes.
+    Only valid JSON with an array under ``Experiments`` counts; its entries are
+    names, and each name's own entry is an object of the five attributes.
     """
     doc = F.from_json(F.col(json_col), MapType(StringType(), StringType()))
-    names = F.from_json(doc.getItem("Experiments"), ArrayType(StringType()))
+    names = F.try_variant_get(F.try_parse_json(json_col), "$.Experiments", "array<string>")
     exploded = offers.select("offer_id", "client_id", "snapshot_date", doc.alias("_doc"), F.explode(names).alias("experiment"))
     attrs = F.from_json(F.col("_doc").getItem(F.col("experiment")), _ATTRIBUTE_SCHEMA)
     return exploded.select(

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import client_id_from_card, normalize_client_id
-from tidemark.functions.sizing import bounded_broadcast
 from tidemark.sources.tables import check_columns
 
 RULE_KINDS = ("in", "equals", "pairs", "not_null", "greater", "prefix", "first_char_after")
@@ -99,7 +98,7 @@ class MetricDefinition:
         if self.token_source is not None:
             tokens = apply_metric_filters(tables[self.token_source], self.token_rules)
             token_col, source_col = self.token_key
-            tokens = bounded_broadcast(tokens.select(F.col(token_col).alias("_token")).distinct())
+            tokens = tokens.select(F.col(token_col).alias("_token")).distinct()
             src = src.join(tokens, src[source_col] == tokens["_token"], "left_semi")
         client = (
             client_id_from_card(self.client_column)

@@ -21,7 +21,6 @@ from tidemark.functions.columns import (
     normalize_client_id,
     trimmed,
 )
-from tidemark.functions.sizing import bounded_broadcast
 from tidemark.schemas import POPULATION_COLUMNS, REQUIRED_COLUMNS
 from tidemark.sources.tables import require_columns
 
@@ -35,13 +34,6 @@ def filter_campaigns(history: DataFrame, campaigns: Sequence[str] | None) -> Dat
     return history.filter(campaign_code("tactic_id").isin(list(campaigns)))
 
 
-def assign_cohort_window(df: DataFrame) -> DataFrame:
-    """Add the monthly cohort of the start date and the window length in days."""
-    return df.withColumn("cohort", cohort_of("start_date")).withColumn(
-        "window_days", days_between("end_date", "start_date")
-    )
-
-
 def assignment_projection() -> list[Column]:
     """The population's columns computed from a history row.
 
@@ -139,7 +131,7 @@ def label_test_control(population: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("role").alias("_l_role"),
     ).dropDuplicates(["_l_campaign", "_l_code"])
     joined = population.join(
-        bounded_broadcast(roles),
+        roles,
         (population["campaign"] == roles["_l_campaign"]) & (population["test_group"] == roles["_l_code"]),
         "left",
     )

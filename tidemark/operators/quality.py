@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import trimmed
-from tidemark.functions.sizing import bounded_broadcast
 from tidemark.schemas import CELL
 
 
@@ -27,7 +26,7 @@ def _as_rule_rows(one_row: DataFrame, rules: Sequence[str]) -> DataFrame:
 
 
 def population_violations(population: DataFrame, catalog: DataFrame) -> DataFrame:
-    codes = bounded_broadcast(catalog.select(trimmed("campaign").alias("_c_campaign")).distinct())
+    codes = catalog.select(trimmed("campaign").alias("_c_campaign")).distinct()
     joined = population.join(codes, trimmed(population["campaign"]) == codes["_c_campaign"], "left")
     c = F.col
     agg = joined.agg(

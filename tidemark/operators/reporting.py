@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import CURVE_RATE_DECIMALS, rate_percent
-from tidemark.functions.sizing import bounded_broadcast
 from tidemark.schemas import METRIC_ORDER
 
 AXES = ("test_group", "report_group")
@@ -186,18 +185,14 @@ def campaign_scorecard(final_day: DataFrame) -> DataFrame:
 def label_groups(curves: DataFrame, labels: DataFrame) -> DataFrame:
     """Add campaign-specific labels and roles of the test and report group codes."""
     lab = labels.select("campaign", "axis", "code", "label", "role").dropDuplicates(["campaign", "axis", "code"])
-    tg = bounded_broadcast(
-        lab.filter(F.col("axis") == "test_group").select(
+    tg = lab.filter(F.col("axis") == "test_group").select(
             F.col("campaign").alias("_t_campaign"), F.col("code").alias("_t_code"),
             F.col("label").alias("test_group_label"), F.col("role").alias("test_group_role"),
         )
-    )
-    rg = bounded_broadcast(
-        lab.filter(F.col("axis") == "report_group").select(
+    rg = lab.filter(F.col("axis") == "report_group").select(
             F.col("campaign").alias("_r_campaign"), F.col("code").alias("_r_code"),
             F.col("label").alias("report_group_label"),
         )
-    )
     out = curves.join(tg, (curves["campaign"] == tg["_t_campaign"]) & (curves["test_group"] == tg["_t_code"]), "left")
     out = out.join(rg, (out["campaign"] == rg["_r_campaign"]) & (out["report_group"] == rg["_r_code"]), "left")
     return out.select(*curves.columns, "test_group_label", "test_group_role", "report_group_label")

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import trimmed
-from tidemark.functions.sizing import bounded_broadcast
 from tidemark.operators.attribution import detect_success, enrich_with_engagement
 from tidemark.operators.catalog import attach_metrics, catalog_metrics, measured_campaigns
 from tidemark.operators.curves import (
@@ -68,7 +67,9 @@ class Analysis:
     """Lazily built steps of one run over a set of input tables.
 
     ``campaigns`` restricts the run to those codes (default: all). ``history``
-    replaces the assignment history, e.g. with a filtered copy.
+    replaces the assignment history, e.g. with a filtered copy. ``cohorts``
+    (campaign, cohort) limits what is attributed; tactics are still told from
+    the whole population.
     """
 
     def __init__(
@@ -78,12 +79,14 @@ class Analysis:
         include_engagement: bool = True,
         metrics: Mapping[str, MetricDefinition] | None = None,
         history: DataFrame | None = None,
+        cohorts: DataFrame | None = None,
     ):
         self.tables = tables
         self.campaigns = list(campaigns) if campaigns is not None else None
         self.include_engagement = include_engagement
         self.metrics = dict(metrics or standard_metrics())
         self._history = history
+        self._cohorts = cohorts
         self._materialized = False
 
     @property
@@ -102,6 +105,16 @@ class Analysis:
     def population(self) -> DataFrame:
         return load_population(self.history, self.campaigns)
 
+    def limited_to(self, cohorts: DataFrame) -> "Analysis":
+        """The same analysis for some cohorts only."""
+        return Analysis(self.tables, self.campaigns, self.include_engagement, self.metrics, self._history, cohorts)
+
+    @property
+    def analysed_population(self) -> DataFrame:
+        if self._cohorts is None:
+            return self.population
+        return self.population.join(self._cohorts, ["campaign", "cohort"], "left_semi").select(*self.population.columns)
+
     @cached_property
     def metric_names(self) -> list[str]:
         """Metric names the catalog uses, limited to defined metrics.
@@ -126,7 +139,7 @@ class Analysis:
 
     @cached_property
     def population_metrics(self) -> DataFrame:
-        pm = attach_metrics(self.population, self.catalog)
+        pm = attach_metrics(self.analysed_population, self.catalog)
         return pm.filter(F.col("metric_name").isin(self.metric_names))
 
     @cached_property
@@ -147,8 +160,8 @@ class Analysis:
     @cached_property
     def measured_population(self) -> DataFrame:
         codes = measured_campaigns(self.catalog)
-        codes = bounded_broadcast(codes)
-        return self.population.join(codes, trimmed(self.population["campaign"]) == codes["campaign"], "left_semi")
+        population = self.analysed_population
+        return population.join(codes, trimmed(population["campaign"]) == codes["campaign"], "left_semi")
 
     @cached_property
     def feedback(self) -> DataFrame:
@@ -191,6 +204,10 @@ class Analysis:
         roles = [r for r in ("PRIMARY", "SECONDARY") if want(r)]
         if roles:
             att = self.attributed_all.filter(F.col("metric_role").isin(roles))
+            if len(roles) > 1:
+                # A whole run reports measured campaigns; one with a secondary metric alone isn't.
+                codes = measured_campaigns(self.catalog)
+                att = att.join(codes, trimmed(att["campaign"]) == codes["campaign"], "left_semi")
             parts.append(curve_input(att, F.col("metric_role"), offset_when("success_flag", "first_success_date")))
         if want("EMAIL_SENT"):
             parts.append(curve_input(self.sent_targeted, "EMAIL_SENT", F.when(F.col("sent_flag") == 1, F.col("days_to_send"))))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark import __version__
 from tidemark.operators import population as pop
@@ -61,7 +62,7 @@ from tidemark.operators.outcomes import (
     wallet_provisioning,
 )
 from tidemark.plans.analysis import ATTRIBUTION_COLUMNS, EMAIL_DATES, EMAIL_FLAGS, Analysis
-from tidemark.plans.runs import read_stored_breakdown, run_all_campaigns, run_campaign_analysis
+from tidemark.plans.runs import read_stored_breakdown, read_stored_curves, run_all_campaigns, run_campaign_analysis
 from tidemark.plans.workspace import cut_lineage, new_run_dir
 from tidemark.schemas import CELL, CURVE_COLUMNS, POPULATION_COLUMNS
 from tidemark.sources.files import (
@@ -322,7 +323,8 @@ def results_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "store")
     params = {"campaigns": a.campaigns, "include_engagement": a.include_engagement, "metrics": a.metric_names}
     write_results_partitioned(a.curves(), path, __version__, params)
-    return spark.read.parquet(path).select(*CURVE_COLUMNS, "run_date", "engine_version", "params")
+    # Declared types: folder names such as "012" are campaign codes, not numbers.
+    return read_stored_curves(spark, path, StructType.fromDDL("run_date date, engine_version string, params string").fields)
 
 
 # Other cell keys and horizons ---------------------------------------------------
@@ -331,8 +333,7 @@ def results_partitioned_store(spark: SparkSession, root: str) -> DataFrame:
 def channel_curves(spark: SparkSession, root: str) -> DataFrame:
     """Primary curves by cohort and channel for treated arms only."""
     t = Tables(spark, root)
-    a = Analysis(t).materialize()
-    att = a.attributed
+    att = Analysis(t, include_engagement=False).materialize().attributed
     controls = campaign_controls(att.select("campaign", "test_group").distinct(), t["group_labels"])
     treated = att.join(controls, "campaign", "inner").filter(F.col("test_group") != F.col("control"))
     cell = ("campaign", "cohort", "channel")
@@ -434,7 +435,8 @@ def curve_slice(
     report_groups: Sequence[str] | None = None,
 ) -> DataFrame:
     """One campaign, cohort and metric with chosen test groups and all report groups."""
-    return slice_curves(_all_curves(spark, root), campaign, cohort, metric, test_groups, report_groups)
+    curves = Analysis(Tables(spark, root), [campaign]).curves([metric])
+    return slice_curves(curves, campaign, cohort, metric, test_groups, report_groups)
 
 
 def curve_dimensions(spark: SparkSession, root: str) -> DataFrame:

@@ -45,14 +45,6 @@ def run_all_campaigns(
     return RunResult(read_stored_curves(spark, f"{out_dir}/curves"), read_stored_breakdown(spark, f"{out_dir}/breakdown"))
 
 
-def union_results(*results: RunResult) -> RunResult:
-    """Stack the curves and breakdowns of several runs, keeping repeats."""
-    curves, breakdown = results[0].curves, results[0].breakdown
-    for r in results[1:]:
-        curves, breakdown = curves.unionByName(r.curves), breakdown.unionByName(r.breakdown)
-    return RunResult(curves, breakdown)
-
-
 def run_campaign_analysis(
     tables: Tables, campaign: str, include_engagement: bool = True, out_dir: str | None = None
 ) -> RunResult:
@@ -68,7 +60,7 @@ def store_curves(curves: DataFrame, path: str, extra: dict[str, F.Column] | None
 def read_stored_curves(spark, path: str, extra_fields: Sequence[StructField] = ()) -> DataFrame:
     schema = StructType([*CURVE_SCHEMA.fields, *extra_fields])
     df = spark.read.schema(schema).parquet(path)
-    return df.select(*CURVE_COLUMNS, *[f.name for f in extra_fields])
+    return df.where(F.col("day").isNotNull()).select(*CURVE_COLUMNS, *[f.name for f in extra_fields])
 
 
 def read_stored_breakdown(spark, path: str) -> DataFrame:
@@ -100,7 +92,10 @@ def refresh_active_cohorts(analysis: Analysis, store_path: str, as_of: dt.date,
     new = present.join(stored_cohorts, ["campaign", "cohort"], "left_anti")
     # Resolve the cohorts to replace before writing, so the write does not read the store it replaces.
     targets = cut_lineage(opened.unionByName(new).distinct())
-    recomputed = analysis.curves().join(targets, ["campaign", "cohort"], "left_semi")
+    recomputed = cut_lineage(analysis.limited_to(targets).curves())
+    # A cohort without any curve left gets a marker row without a day, which replaces its old rows and is not read.
+    emptied = targets.join(recomputed.select("campaign", "cohort").distinct(), ["campaign", "cohort"], "left_anti")
+    recomputed = recomputed.unionByName(emptied, allowMissingColumns=True)
     store_curves(recomputed, store_path, {"run_date": F.lit(run_date).cast("date")})
     refreshed = read_stored_curves(spark, store_path)
     status = opened.withColumn("cohort_status", F.lit("OPEN"))

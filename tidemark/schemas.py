@@ -71,7 +71,7 @@ INPUT_SCHEMAS: dict[str, StructType] = {
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "tactic_history": (
         "raw_client_id", "tactic_id", "treatment_code", "strategy_code", "channel", "test_group",
-        "report_group", "start_date", "end_date", "extra1", "extra2", "extra3", "event_date",
+        "report_group", "start_date", "end_date", "amount", "extra1", "extra2", "extra3", "extra_date", "event_date",
     ),
     "card_snapshots": ("client_id", "status_code", "service_id", "issue_date", "activation_date"),
     "card_txns": ("card_no", "txn_date", "service_code", "txn_type", "msg_type", "amount"),
@@ -82,7 +82,10 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "wallet_tokens": ("token_id", "wallet_flag"),
     "email_recipients": ("recipient_hash", "tactic_id", "raw_client_id"),
     "email_events": ("recipient_hash", "tactic_id", "disposition", "event_ts"),
-    "campaign_catalog": ("campaign", "campaign_name", "success_type", "primary_metric", "secondary_metric"),
+    "campaign_catalog": (
+        "campaign", "campaign_name", "success_type", "primary_metric", "secondary_metric",
+        "business_line", "category", "measurement_category",
+    ),
     "group_labels": ("campaign", "axis", "code", "label", "role"),
     "offer_snapshots": ("offer_id", "client_id", "tactic_id", "channel_code", "status_code", "detail_json", "snapshot_date"),
     "client_profiles": ("client_id", "region"),
