@@ -108,3 +108,29 @@ CATALOG_SUMMARY_SQL = """
 SELECT 'business_line' AS dimension, business_line AS value, count(*) AS campaign_count FROM campaign_catalog GROUP BY ALL
 UNION ALL SELECT 'category', category, count(*) FROM campaign_catalog GROUP BY ALL
 UNION ALL SELECT 'measurement_category', measurement_category, count(*) FROM campaign_catalog GROUP BY ALL"""
+
+
+SUCCESS_TYPES = ("ACQUISITION", "ACTIVATION", "USAGE", "TOKENIZATION")
+
+
+def validate_catalog(catalog: DataFrame, defined_metrics: Sequence[str]) -> DataFrame:
+    """Catalog entries that a run can't use: one row per campaign and rule that it breaks, with the offending value.
+
+    A campaign needs a name, a known success type and a defined primary metric;
+    a secondary metric may be missing but not undefined. Values count as stored.
+    """
+    name, success, primary, secondary = (F.col(c) for c in ("campaign_name", "success_type", "primary_metric", "secondary_metric"))
+    broken = {
+        "campaign_name": name.isNull() | (F.trim(name) == ""),
+        "success_type": success.isNull() | ~success.isin(*SUCCESS_TYPES),
+        "primary_metric": primary.isNull() | ~primary.isin(*defined_metrics),
+        "secondary_metric": secondary.isNotNull() & ~secondary.isin(*defined_metrics),
+    }
+    rules = F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("value"))) for rule, test in broken.items()])
+    return catalog.select("campaign", F.inline(F.filter(rules, lambda r: r.isNotNull())))
+
+
+def measurable_campaigns(catalog: DataFrame) -> DataFrame:
+    """Campaigns marked as measurable, by business line."""
+    measurable = catalog.where(F.upper(F.trim("measurement_category")) == "MEASURABLE")
+    return measurable.select("business_line", "campaign", F.trim("campaign_name").alias("campaign_name"), "measurement_category").orderBy("business_line", "campaign")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -115,3 +115,34 @@ def compare_groups(curves: DataFrame, axis: str = "report_group", a: str = "RG1"
         "campaign", "cohort", "metric", other, "day", "clients_a", "clients_b", "rate_a", "rate_b",
         (F.col("rate_a") - F.col("rate_b")).alias("difference"),
     )
+
+
+def compare_arms(curves: DataFrame, controls: DataFrame) -> DataFrame:
+    """Every treatment arm against every later one by name, within a report group, day by day.
+
+    Only days that both arms have are compared. The arms of one group and day
+    are few, so they are paired inside one row instead of by a self-join.
+    """
+    keys = ["campaign", "cohort", "metric", "report_group", "day"]
+    treated = curves.join(controls, "campaign").where(F.col("test_group") != F.col("control"))
+    arms = treated.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("test_group", "client_count", "success_count"))).alias("arms"))
+
+    def with_later(a: Column) -> Column:
+        later = F.filter("arms", lambda b: b["test_group"] > a["test_group"])
+        return F.transform(later, lambda b: F.struct(a.alias("a"), b.alias("b")))
+
+    pairs = F.flatten(F.transform("arms", with_later))
+    sides = arms.select(*keys, F.inline(pairs)).select(
+        *keys, F.col("a.test_group").alias("arm_a"), F.col("b.test_group").alias("arm_b"),
+        F.col("a.client_count").alias("test_clients"), F.col("a.success_count").alias("test_successes"),
+        F.col("b.client_count").alias("control_clients"), F.col("b.success_count").alias("control_successes"),
+    )
+    rate_a = F.col("test_successes") / F.col("test_clients") * F.lit(100.0)
+    rate_b = F.col("control_successes") / F.col("control_clients") * F.lit(100.0)
+    rated = lift_confidence(sides.withColumn("rate_a", rate_a).withColumn("rate_b", rate_b).withColumn("lift", F.col("rate_a") - F.col("rate_b")))
+    return rated.select(
+        "campaign", "cohort", "metric", "report_group", "arm_a", "arm_b", "day",
+        F.col("test_clients").alias("clients_a"), F.col("control_clients").alias("clients_b"),
+        F.col("test_successes").alias("successes_a"), F.col("control_successes").alias("successes_b"),
+        "rate_a", "rate_b", F.col("lift").alias("difference"), "lower", "upper", "significant",
+    )

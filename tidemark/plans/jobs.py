@@ -24,7 +24,8 @@ from tidemark.operators.attribution import (
 )
 from tidemark.operators.catalog import catalog_coverage as catalog_coverage_op
 from tidemark.operators.catalog import catalog_summary as catalog_summary_op
-from tidemark.operators.catalog import resolve_campaign_metrics
+from tidemark.operators.catalog import measurable_campaigns as measurable_campaigns_op
+from tidemark.operators.catalog import resolve_campaign_metrics, validate_catalog
 from tidemark.operators.curves import (
     approx_cell_windows,
     channel_label,
@@ -38,7 +39,7 @@ from tidemark.operators.curves import approx_unique_clients as approx_unique_cli
 from tidemark.operators.history import cohort_maturity as cohort_maturity_op
 from tidemark.operators.history import duplicate_load_report as duplicate_load_report_op
 from tidemark.operators.history import latest_load_date
-from tidemark.operators.lift import campaign_controls, compare_groups
+from tidemark.operators.lift import campaign_controls, compare_arms, compare_groups
 from tidemark.operators.lift import lift_confidence as lift_confidence_op
 from tidemark.operators.lift import lift_curves as lift_curves_op
 from tidemark.operators.lift import lift_summary as lift_summary_op
@@ -55,6 +56,7 @@ from tidemark.operators.reporting import run_summary as run_summary_op
 from tidemark.operators.reporting import top_values as top_values_op
 from tidemark.operators.engagement import STANDARD_CODES, join_sent_to_targeted
 from tidemark.operators.outcomes import (
+    standard_metrics,
     card_acquisition,
     card_activation,
     card_usage,
@@ -425,6 +427,23 @@ def compare_report_groups(spark: SparkSession, root: str, a: str = "RG1", b: str
     return compare_groups(_all_curves(spark, root), "report_group", a, b)
 
 
+def compare_test_arms(spark: SparkSession, root: str) -> DataFrame:
+    """Which offer performs better: treatment arm against treatment arm within a report group, day by day."""
+    curves = _all_curves(spark, root)
+    labels = Tables(spark, root)["group_labels"]
+    return compare_arms(curves, campaign_controls(curves.select("campaign", "test_group").distinct(), labels))
+
+
+def catalog_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog entries that a run can't use, and the rule that each breaks."""
+    return validate_catalog(Tables(spark, root)["campaign_catalog"], sorted(standard_metrics()))
+
+
+def measurable_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns marked as measurable, by business line."""
+    return measurable_campaigns_op(Tables(spark, root)["campaign_catalog"])
+
+
 def curve_slice(
     spark: SparkSession,
     root: str,
