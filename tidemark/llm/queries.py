@@ -35,7 +35,8 @@ def held_out() -> Column:
 def span_report(found: DataFrame, base: dict[str, str]) -> DataFrame:
     """Counts per base kind (column name by kind), a digest of the base spans, and all spans as text."""
     of_base = F.filter("spans", lambda s: s["kind"].isin(*base))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(column) for kind, column in base.items()]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(column) for kind, column in base.items()]
     return found.select("doc_id", *counts, F.sha2(listed(of_base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
