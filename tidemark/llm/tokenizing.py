@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,8 +20,12 @@ from pyspark.sql import SparkSession
 #: Parts remembered per worker: about 150 MB.
 REMEMBERED_PARTS = 700_000
 
-#: Marks that a tokenizer always splits from the word before them.
-CLOSING_MARKS = ".,;:!?%&$#*|)\""
+#: A word of Latin or Cyrillic letters, and marks that a tokenizer always splits from the word before them.
+_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f\u0400-\u0481\u048a-\u052f]+)([.,;:!?%&$#*|)\"]*)")
+
+#: The characters that byte-level tokenizers write for bytes: printable ones stand for themselves, the others follow from U+0100.
+_printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARS = dict(zip(sorted(set(range(256)) - _printable), range(0x100, 0x200), strict=False))
 
 #: Marks the first part of a text, which no space precedes.
 FIRST = "\ufdd0"
@@ -28,6 +33,7 @@ FIRST = "\ufdd0"
 #: A space between other white space belongs to a longer run, which must stay whole.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _IN_RUN = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|$)")
+_BLANK_LINE = re.compile(f"(?:^|[{_SPACE}])\n|\n(?:[{_SPACE}]|\\Z)")
 _PARTS = re.compile(f"(?<=[^{_SPACE}])(?= )|(?<=[{_SPACE}])(?= [^{_SPACE}])")
 
 
@@ -37,69 +43,51 @@ def share_tokenizer(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-class Encoder:
-    """Encodes texts to ids, as little-endian unsigned 32-bit integers."""
+class Encoder(dict):
+    """Encodes texts to ids, as little-endian unsigned 32-bit integers; holds the ids of the parts met so far."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.separator_id = max(special)
-        self.separator = special[self.separator_id].content
-        self.ids: dict[str, bytes] = {}
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         # How the tokenizer sees plain words: what it makes of the space before one, and whether it folds case.
         self.model = self.tokenizer.model
         normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.space = split(" a")[0][0][:-1]
         self.fold = str.lower if normalizer and normalizer.normalize_str("A") == "a" else str
         self.marks: dict[str, bytes] = {"": b""}
+        self.line_end = self._plain("\n")
 
     def _plain(self, text: str) -> bytes:
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _word(self, key: str) -> bytes | None:
-        """Ids of a part that is an ASCII word with or without marks after it; None for other parts."""
-        space, key = ("", key[1:]) if key[:1] == FIRST else (self.space, key)
-        word = key.rstrip(CLOSING_MARKS)
-        if not (word.isascii() and word.isalpha()):
-            return None
-        marks = key[len(word) :]
-        if marks not in self.marks:
-            self.marks[marks] = self._plain(marks)
-        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(space + self.fold(word))]) + self.marks[marks]
-
-    def _learn(self, keys: list[str]) -> None:
-        """Encode parts not met yet: words by the model alone, the others in few calls, with a special token between them."""
-        self.ids.update((key, ids) for key in keys if (ids := self._word(key)) is not None)
-        keys = [key for key in keys if key not in self.ids]
-        texts = [key[1:] if key[:1] == FIRST else " " + key for key in keys]
-        if any(self.separator in text for text in texts):
-            self.ids.update(zip(keys, map(self._plain, texts)))
-            return
-        self.tokenizer.encode_special_tokens = False
-        for i in range(0, len(keys), 256):
-            joined = self.separator.join(texts[i : i + 256])
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            cuts = [-1, *np.flatnonzero(ids == self.separator_id).tolist(), len(ids)]
-            packed = ids.tobytes()
-            for key, a, b in zip(keys[i : i + 256], cuts, cuts[1:], strict=False):
-                self.ids[key] = packed[4 * a + 4 : 4 * b]
+    def __missing__(self, key: str) -> bytes:
+        """Encode a part not met yet: words by the model alone, lines one by one, anything else as it is."""
+        space, text = ("", key[1:]) if key[:1] == FIRST else (" ", key)
+        if match := _WORD.fullmatch(text):
+            word, marks = match.groups()
+            word = self.fold(word)
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(BYTE_CHARS)
+            if marks not in self.marks:
+                self.marks[marks] = self._plain(marks)
+            ids = array("I", [token.id for token in self.model.tokenize(self.space + word if space else word)]).tobytes() + self.marks[marks]
+        elif "\n" in text and not _BLANK_LINE.search(text):
+            first, *lines = key.split("\n")
+            ids = self.line_end.join([self[first], *[self[FIRST + line] for line in lines]])
+        else:
+            ids = self._plain(space + text)
+        self[key] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each whole text."""
-        for texts in grouped(texts):
-            keys = [_keys(text) for text in texts]
-            met = set().union(*keys)
-            if missing := met.difference(self.ids):
-                if len(self.ids) + len(missing) > REMEMBERED_PARTS:
-                    self.ids.clear()
-                    missing = met
-                self._learn(list(missing))
-            for own in keys:
-                yield b"".join(map(self.ids.__getitem__, own))
+        for text in texts:
+            if len(self) > REMEMBERED_PARTS:
+                self.clear()
+            yield b"".join(map(self.__getitem__, _keys(text)))
 
 
 def _keys(text: str) -> list[str]:
@@ -111,19 +99,6 @@ def _keys(text: str) -> list[str]:
     return keys
 
 
-def grouped(texts: list[str], chars: int = 1 << 20) -> Iterator[list[str]]:
-    """Split a list of texts into lists of about ``chars`` characters."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= chars:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 @lru_cache(maxsize=2)
 def worker_encoder(name: str) -> Encoder:
     """The encoder of a tokenizer file sent by :func:`share_tokenizer`; kept while the worker lives."""
