@@ -299,3 +299,25 @@ def test_refresh_removes_curves_of_an_emptied_cohort(spark, tmp_path):
     tables = _tables(spark, [_history_row("000007", "TG1", "IM", jan(5), jan(3))], CASE_A_USAGE)
     left = refresh_active_cohorts(Analysis(tables, include_engagement=False), path, jan(2)).collect()
     assert [(r.cohort, r.cohort_status) for r in left] == [("2024-06", "CLOSED")]
+
+
+def test_channels_are_compared_with_the_whole_holdout(spark):
+    from tidemark.operators.lift import lift_by_channel
+
+    rows = [
+        ("A", "2025-01", "TG1", " IM ", jan(1), 3, 1, jan(2)),
+        ("A", "2025-01", "TG1", "IM", jan(1), 3, 0, None),
+        ("A", "2025-01", "TG2", None, jan(1), 1, 0, None),
+        ("A", "2025-01", "TG7", "XX", jan(1), 9, 1, jan(1)),
+        ("A", "2025-01", "TG7", None, jan(1), 9, 1, jan(3)),
+        ("A", "2025-02", "TG1", "IM", jan(1), 3, 1, jan(1)),  # no holdout in this cohort
+    ]
+    columns = "campaign string, cohort string, test_group string, channel string, start_date date, window_days int, success_flag int, first_success_date date"
+    controls = spark.createDataFrame([("A", "TG7")], "campaign string, control string")
+    out = lift_by_channel(spark.createDataFrame(rows, columns), controls).collect()
+    got = {(r.cohort, r.channel, r.day): (r.test_clients, r.test_successes, r.control_clients, r.control_successes, r.lift) for r in out}
+    assert got == {
+        ("2025-01", "IM", 0): (2, 0, 2, 1, -50.0), ("2025-01", "IM", 1): (2, 1, 2, 1, 0.0),
+        ("2025-01", "IM", 2): (2, 1, 2, 2, -50.0), ("2025-01", "IM", 3): (2, 1, 2, 2, -50.0),
+        ("2025-01", "UNKNOWN", 0): (1, 0, 2, 1, -50.0), ("2025-01", "UNKNOWN", 1): (1, 0, 2, 1, -50.0),
+    }

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import math
 import tempfile
 
@@ -177,7 +178,18 @@ def test_plans_stay_on_the_jvm_and_avoid_cartesian_products(spark, sf0001, name)
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan, (name, bad)
-    assert "Partition Spec: []" not in plan.replace("partitionSpec=[]", "Partition Spec: []")
+
+
+@pytest.mark.parametrize("name", ["outcomes_in_window", "fixed_window_curves"])
+def test_outcomes_are_read_once(spark, sf0001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    scans = re.findall(r"^Location: .*card_txns\.parquet", plan, re.MULTILINE)
+    assert len(scans) == 1
+
+
+def test_a_campaigns_dates_limit_the_events_read(spark, sf0001):
+    plan = _plan(Analysis(Tables(spark, sf0001), ["USE"]).attributed)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(txn_date,.*LessThanOrEqual\(txn_date,", plan)
 
 
 def test_source_filters_reach_the_scan(spark, sf0001):

@@ -74,26 +74,19 @@ def join_outcomes_in_window(
     daily = daily_event_hits(events)
     joined = _match(population, daily, metric_col, end_col)
     base = list(population.columns)
-    # An assignment without any match yields one null row per touched month; keep one.
+    # One row per assignment with its event days, at most one per day of the window.
+    day = F.when(F.col("_e_date").isNotNull(), F.struct("_e_date", "_e_hits"))
+    days = joined.groupBy(*base).agg(F.collect_list(day).alias("_days")).select(*base, F.explode_outer("_days").alias("_day"))
     # Repeated events were counted into hits; expand them back into rows in
     # chunks, so no array holds more than REPEAT_CHUNK elements however many
     # times one card repeats an event on one day.
-    hits = F.col("_e_hits")
+    hits = F.coalesce("_day._e_hits", F.lit(1))
     chunks = F.explode(F.sequence(F.lit(0), ((hits - 1) / F.lit(REPEAT_CHUNK)).cast("long")))
-    matched = joined.filter(F.col("_e_date").isNotNull()).select(
-        *base, F.col("_e_date").alias("success_date"), hits.alias("_hits"), chunks.alias("_chunk")
-    )
+    chunked = days.select(*base, F.col("_day._e_date").alias("success_date"), hits.alias("_hits"), chunks.alias("_chunk"))
     in_chunk = F.least(F.lit(REPEAT_CHUNK).cast("long"), F.col("_hits") - F.col("_chunk") * F.lit(REPEAT_CHUNK))
-    matched = matched.select(
+    out = chunked.select(
         *base, "success_date", F.explode(F.array_repeat(F.lit(1), in_chunk.cast("int"))).alias("_one")
     ).drop("_one")
-    unmatched = (
-        joined.groupBy(*base)
-        .agg(F.max(F.col("_e_date").isNotNull().cast("int")).alias("_any"))
-        .filter(F.col("_any") == 0)
-        .select(*base, F.lit(None).cast("date").alias("success_date"))
-    )
-    out = matched.unionByName(unmatched)
     return out.withColumn("days_to_success", days_between("success_date", "start_date"))
 
 

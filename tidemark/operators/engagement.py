@@ -32,9 +32,8 @@ def date_column(name: str) -> str:
 def scope_feedback_to_tactics(feedback: DataFrame, tactics: DataFrame) -> DataFrame:
     """Feedback rows of the listed tactics (a semi-join, never a collected list).
 
-    The tactic list is derived from the population, so its size is known only
-    once computed: adaptive execution measures it and turns the join into a
-    broadcast when it is small, and shuffles both sides otherwise.
+    Tactics are few and uneven, so feedback shouldn't be shuffled by them. Give
+    the list as a stored table: its size is then known when the join is planned.
     """
     ids = tactics.select("tactic_id").distinct()
     return feedback.join(ids, "tactic_id", "left_semi")

@@ -13,6 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.curves import channel_label, cumulative_curves, curve_input, offset_when
 
 # Two-sided 95% normal quantile.
 Z_95 = 1.959964
@@ -146,3 +147,30 @@ def compare_arms(curves: DataFrame, controls: DataFrame) -> DataFrame:
         F.col("test_successes").alias("successes_a"), F.col("control_successes").alias("successes_b"),
         "rate_a", "rate_b", F.col("lift").alias("difference"), "lower", "upper", "significant",
     )
+
+
+def lift_by_channel(attributed: DataFrame, controls: DataFrame) -> DataFrame:
+    """Lift of each treated channel against the campaign's control, per cohort and day.
+
+    A holdout gets no contact, so it has no channel of its own: every channel
+    is compared with all control rows of its cohort. Days run to the channel's
+    median window. A cohort without control rows gives none.
+    """
+    rows = attributed.join(controls, "campaign").withColumn("channel", channel_label())
+    offset, is_control = offset_when("success_flag", "first_success_date"), F.col("test_group") == F.col("control")
+    cell = ("campaign", "cohort", "channel")
+    treated = cumulative_curves(curve_input(rows.where(~is_control), "PRIMARY", offset, cell), cell)
+    # A cohort's control as one row: its size, and its successes by day offset.
+    by_day = rows.where(is_control).groupBy("campaign", "cohort", offset.alias("offset")).agg(F.count("*").alias("n"))
+    holdout = by_day.groupBy("campaign", "cohort").agg(
+        F.sum("n").alias("control_clients"), F.collect_list(F.when(F.col("offset") >= 0, F.struct("offset", "n"))).alias("_offsets")
+    )
+    so_far = F.aggregate("_offsets", F.lit(0).cast("bigint"), lambda acc, x: acc + F.when(x["offset"] <= F.col("day"), x["n"]).otherwise(F.lit(0)))
+    both = treated.join(holdout, ["campaign", "cohort"]).select(
+        *cell, "day", F.col("client_count").alias("test_clients"), F.col("success_count").alias("test_successes"),
+        "control_clients", so_far.alias("control_successes"),
+    )
+    test_rate = F.col("test_successes") / F.col("test_clients") * F.lit(100.0)
+    control_rate = F.col("control_successes") / F.col("control_clients") * F.lit(100.0)
+    rated = both.withColumn("test_rate", test_rate).withColumn("control_rate", control_rate)
+    return lift_confidence(rated.withColumn("lift", F.col("test_rate") - F.col("control_rate")))

@@ -4,7 +4,7 @@
 that builds a DataFrame once, so the population, the stacked outcome events
 and the engagement pivot are each declared once and shared by every output
 that needs them. Campaigns are a key column throughout, never a Python loop:
-the history is scanned once however many campaigns run.
+the number of scans doesn't grow with the number of campaigns.
 """
 
 from __future__ import annotations
@@ -145,7 +145,12 @@ class Analysis:
     @cached_property
     def attributed_all(self) -> DataFrame:
         """Attribution of every population row for each of its campaign's metrics."""
-        return detect_success(self.population_metrics, self.events)
+        events = self.events
+        if self.campaigns is not None or self._cohorts is not None:
+            # Chosen campaigns or cohorts span few dates: read no events outside of them.
+            first, last = self.analysed_population.agg(F.min("start_date"), F.max("end_date")).first()
+            events = events.filter(F.col("success_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+        return detect_success(self.population_metrics, events)
 
     def attributed_for(self, role: str) -> DataFrame:
         return self.attributed_all.filter(F.col("metric_role") == role).select(
@@ -163,10 +168,15 @@ class Analysis:
         population = self.analysed_population
         return population.join(codes, trimmed(population["campaign"]) == codes["campaign"], "left_semi")
 
+    @cached_property
+    def email_tactic_ids(self) -> DataFrame:
+        """Tactics with email, written as a table: Spark then knows how short the list is, and sends it to the feedback."""
+        return cut_lineage(email_tactics(self.population), "email-tactics")
+
     @cached_property
     def feedback(self) -> DataFrame:
         return join_feedback_events(
-            self.tables["email_recipients"], self.tables["email_events"], email_tactics(self.population)
+            self.tables["email_recipients"], self.tables["email_events"], self.email_tactic_ids
         )
 
     @cached_property
@@ -177,7 +187,7 @@ class Analysis:
     def engagement_pivot(self, codes=STANDARD_CODES, pick: str = "last") -> DataFrame:
         """The engagement pivot from events reduced to distinct days first."""
         return engagement_from_events(
-            self.tables["email_recipients"], self.tables["email_events"], email_tactics(self.population), codes, pick
+            self.tables["email_recipients"], self.tables["email_events"], self.email_tactic_ids, codes, pick
         )
 
     @cached_property

@@ -39,7 +39,7 @@ from tidemark.operators.curves import approx_unique_clients as approx_unique_cli
 from tidemark.operators.history import cohort_maturity as cohort_maturity_op
 from tidemark.operators.history import duplicate_load_report as duplicate_load_report_op
 from tidemark.operators.history import latest_load_date
-from tidemark.operators.lift import campaign_controls, compare_arms, compare_groups
+from tidemark.operators.lift import campaign_controls, compare_arms, compare_groups, lift_by_channel
 from tidemark.operators.lift import lift_confidence as lift_confidence_op
 from tidemark.operators.lift import lift_curves as lift_curves_op
 from tidemark.operators.lift import lift_summary as lift_summary_op
@@ -345,6 +345,14 @@ def channel_curves(spark: SparkSession, root: str) -> DataFrame:
     return cumulative_curves(rows, cell)
 
 
+def campaign_lift_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Primary lift of each treated channel against the campaign's whole holdout, day by day."""
+    t = Tables(spark, root)
+    att = Analysis(t, include_engagement=False).materialize().attributed.where("cohort IS NOT NULL AND test_group IS NOT NULL")
+    controls = campaign_controls(att.select("campaign", "test_group").distinct(), t["group_labels"])
+    return lift_by_channel(att, controls)
+
+
 def segment_curves(spark: SparkSession, root: str) -> DataFrame:
     """Primary curves with each cell split by the client's region."""
     t = Tables(spark, root)
@@ -364,12 +372,13 @@ def fixed_window_curves(spark: SparkSession, root: str, horizons: Sequence[int]
     """Primary curves over fixed horizons from the treatment start instead of the window."""
     a = _analysis(spark, root)
     primary = a.population_metrics.filter(F.col("metric_role") == "PRIMARY")
-    with_h = primary.withColumn("horizon_days", F.explode(F.array(*[F.lit(int(h)) for h in horizons]))).withColumn(
-        "horizon_end", F.date_add("start_date", F.col("horizon_days"))
-    )
-    att = detect_success(with_h, a.events, end_col="horizon_end")
+    # The first success within the longest horizon tells whether it lies within the others too.
+    longest = primary.withColumn("horizon_end", F.date_add("start_date", max(horizons)))
+    att = detect_success(longest, a.events, end_col="horizon_end")
     cell = (*CELL, "horizon_days")
-    rows = curve_input(att, "PRIMARY", offset_when("success_flag", "first_success_date"), cell)
+    per_horizon = att.withColumn("horizon_days", F.explode(F.array(*[F.lit(int(h)) for h in horizons])))
+    within = F.when(F.col("days_to_first_success") <= F.col("horizon_days"), F.col("days_to_first_success"))
+    rows = curve_input(per_horizon, "PRIMARY", within, cell)
     return cumulative_curves(rows, cell, window_from="horizon_days").select(*CURVE_COLUMNS, "horizon_days")
 
 
