@@ -1,15 +1,14 @@
-"""Groups of near-identical documents by a chosen-path similarity join.
+"""Groups of near-identical documents by a similarity join on minwise tokens.
 
 Documents are sets of word shingles. Documents with equal sets form one class,
 and only one of each class goes on. A minwise token is shared by two sets with
-a probability equal to their similarity. Each tree splits the classes by one
-such token; nodes that stay large are split again by further tokens, chosen by
-the tree, until every node is small enough to compare all of its members.
-Independent trees repeat this, so that a pair missed in one is met in another.
-
-Large groups of near copies never become small nodes. Their members are first
-compared with a few pivots; a node whose members are already connected
-needs no more work, so a group of any size costs time in proportion to it.
+a probability equal to their similarity. Each tree deals the classes to nodes
+by one such token, so similar classes meet in a node of some tree.
+
+The members of each node are first compared with a pivot. What that connects
+needs no more work, so a connected group of any size costs time in proportion
+to it. All other members are compared with the whole node, however large it is:
+by a bitmap of each set, which bounds the similarity of two sets from above.
 Every link is confirmed on the full sets.
 """
 
@@ -29,11 +28,13 @@ from tidemark.llm.text_batches import byte_class, find_words, mixed, run_hashes,
 from tidemark.plans.workspace import cut_lineage
 
 IS_WORD = byte_class(b" \t\n\v\f\r", others=True)
-#: Minwise tokens of a document, and trees; each tree starts with a token of its own.
+#: Minwise tokens of a document, and trees; each tree has a token of its own.
 TOKENS = 32
 TREES = 16
-#: A node with at most about so many pairs that aren't connected yet is compared pair by pair.
-SMALL_NODE = 1024
+#: Each bit of a set's bitmap tells whether the number of its shingles that fall there is odd.
+BITMAP_BITS = 512
+#: Larger nodes are compared in blocks of about so many members, each pair of blocks on its own.
+BLOCK_MEMBERS = 2048
 #: Pairs sharing fewer tokens are skipped: at similarity 0.8, fewer than one pair in 20,000.
 LEAST_SHARED = 16
 
@@ -57,29 +58,42 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     return (lowest >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(BITMAP_BITS)).astype(np.int64), minlength=BITMAP_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document: n_shingles, a digest of its set, and its minwise tokens."""
+    """Per document: n_shingles, a digest of its set, its minwise tokens and its bitmap."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, folds, tokens = [], [], [], []
+            sizes, sums, folds, tokens, bitmaps = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(shingles))
                 sums.append(np.add.reduce(shingles))
                 folds.append(np.bitwise_xor.reduce(mixed(shingles)))
                 tokens.append(minwise_tokens(shingles))
+                bitmaps.append(parity_bitmap(shingles))
             digests = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (sums, folds)]
-            flat = pa.array(np.concatenate(tokens) if tokens else np.empty(0, np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(tokens) + 1, dtype=np.int32) * TOKENS), flat)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *digests, lists], ["doc_id", "n_shingles", "sum", "fold", "tokens"])
+            lists = [pa.array(tokens, pa.list_(pa.int32())), pa.array(bitmaps, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *digests, *lists], ["doc_id", "n_shingles", "sum", "fold", "tokens", "bitmap"])
 
-    fields = T._parse_datatype_string("n_shingles long, sum long, fold long, tokens array<int>").fields
+    fields = T._parse_datatype_string("n_shingles long, sum long, fold long, tokens array<int>, bitmap array<long>").fields
     return docs.mapInArrow(sign, T.StructType([docs.schema[0], *fields]))
 
 
-def likely(tokens_a: Column, tokens_b: Column) -> Column:
-    """Whether two classes share enough minwise tokens to be worth comparing in full."""
-    return F.size(F.filter(F.zip_with(tokens_a, tokens_b, lambda x, y: x == y), lambda same: same)) >= LEAST_SHARED
+def likely(a: Column, b: Column, similarity_pct: int) -> Column:
+    """Whether two classes, given by their sketches, are worth comparing in full.
+
+    Each bit in which the bitmaps differ stands for a shingle that only one of
+    the sets has, so no similar pair is lost by them. They tell little about
+    sets of thousands of shingles; for those the shared tokens are counted.
+    """
+    unlike = reduce(Column.__add__, [F.bit_count(F.get(a["bitmap"], F.lit(i)).bitwiseXOR(F.get(b["bitmap"], F.lit(i)))) for i in range(BITMAP_BITS // 64)])
+    most = (100 - similarity_pct) * (a["n_shingles"] + b["n_shingles"])
+    close = ((100 + similarity_pct) * F.abs(a["n_shingles"] - b["n_shingles"]) <= most) & ((100 + similarity_pct) * unlike <= most)
+    return close & (F.size(F.filter(F.zip_with(a["tokens"], b["tokens"], lambda x, y: x == y), lambda same: same)) >= LEAST_SHARED)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_pct: int) -> DataFrame:
@@ -108,40 +122,34 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_
     return cut_lineage(both.select("a", "b", "of_a", "of_b").mapInArrow(compare, pairs.schema), "links")
 
 
-def pivot_pairs(nodes: DataFrame) -> DataFrame:
+def pivot_pairs(nodes: DataFrame, similarity_pct: int) -> DataFrame:
     """Each class with a pivot of every node that it is in, if the two are likely similar. Every tree has pivots of its own."""
-    first = F.min_by(F.struct("id", "tokens"), F.xxhash64("tree", "id"))
+    first = F.min_by(F.struct("id", "sketch"), F.xxhash64("tree", "id"))
     pivots = nodes.groupBy("node").agg(first.alias("pivot"))
-    pairs = nodes.join(pivots, "node").where((F.col("id") != F.col("pivot.id")) & likely(F.col("tokens"), F.col("pivot.tokens")))
+    pairs = nodes.join(pivots, "node").where((F.col("id") != F.col("pivot.id")) & likely(F.col("sketch"), F.col("pivot.sketch"), similarity_pct))
     return pairs.select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
 
 
-def pairs_between(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Likely pairs of classes that meet in a node with few of them and are not connected yet.
+def pairs_between(nodes: DataFrame, components: DataFrame, similarity_pct: int) -> DataFrame:
+    """All likely pairs of classes that meet in a node and are not connected yet.
 
-    Larger nodes are split by one token after another. If a node is still large
-    after all, its members share every token; each is paired with the lowest.
+    The largest component of a node is not compared with itself, so the work
+    is the number of members outside it times the number of all members.
     """
-    nodes = nodes.join(components.withColumnRenamed("vertex", "id"), "id", "left").select("tree", "node", "id", "tokens", F.coalesce("component", "id").alias("component"))
-    nodes, found = cut_lineage(nodes, "nodes"), []
-    for level in range(1, TOKENS + 1):
-        parts = nodes.groupBy("node", "component").agg(F.count("*").alias("n"), F.min("id").alias("lowest"))
-        sizes = parts.groupBy("node").agg((F.sum("n") * (F.sum("n") - F.max("n"))).alias("pairs"), F.min("lowest").alias("lowest"))
-        open_nodes = cut_lineage(nodes.join(sizes.where("pairs > 0"), "node"), "open-nodes")
-        small = open_nodes.where(F.col("pairs") <= SMALL_NODE)
-        other = small.select("node", F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("tokens").alias("tokens_b"))
-        apart = (F.col("id") < F.col("b")) & (F.col("component") != F.col("component_b"))
-        found.append(small.join(other, "node").where(apart & likely(F.col("tokens"), F.col("tokens_b"))).select(F.col("id").alias("a"), "b"))
-        large = open_nodes.where(F.col("pairs") > SMALL_NODE)
-        if large.isEmpty():
-            break
-        if level == TOKENS:
-            found.append(large.where("id != lowest").select(F.col("id").alias("a"), F.col("lowest").alias("b")))
-            break
-        # An odd step leads each tree through all tokens, in an order of its own.
-        token = F.pmod(F.col("tree") + level * (2 * F.col("tree") + 1), F.lit(TOKENS))
-        nodes = cut_lineage(large.select("tree", F.xxhash64("node", F.get("tokens", token)).alias("node"), "id", "tokens", "component"), "nodes")
-    return reduce(DataFrame.union, found).distinct()
+    nodes = nodes.join(components.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    nodes = cut_lineage(nodes, "nodes")
+    parts = nodes.groupBy("node", "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest")).where("largest.n < n")
+    sizes = sizes.select("node", F.col("largest.component").alias("largest"), F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
+    open_nodes = cut_lineage(nodes.join(sizes, "node"), "open-nodes")
+    own, every = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    outside = open_nodes.where("component != largest").select("node", own.alias("row"), every.alias("column"), "tree", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("sketch").alias("sketch_a"))
+    members = open_nodes.select("node", every.alias("row"), own.alias("column"), "largest", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("sketch").alias("sketch_b"))
+    apart = (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b")))
+    # A pair that meets in several trees is taken from the first.
+    before = [F.slice(F.col(sketch)["tokens"], F.lit(1), F.col("tree")) for sketch in ("sketch_a", "sketch_b")]
+    met = F.exists(F.zip_with(*before, lambda x, y: x == y), lambda same: same)
+    return outside.join(members, ["node", "row", "column"]).where(apart & likely(F.col("sketch_a"), F.col("sketch_b"), similarity_pct) & ~met).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,13 +168,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     docs = docs.select(F.col(id_col), F.col(text_col))
     signed = cut_lineage(signatures(docs, shingle_words), "signatures").withColumnRenamed(id_col, "doc_id")
     digest = ["n_shingles", "sum", "fold"]
-    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*digest).agg(F.min("doc_id").alias("id"), F.any_value("tokens").alias("tokens"))
+    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*digest).agg(F.min("doc_id").alias("id"), F.any_value(F.struct("n_shingles", "tokens", "bitmap")).alias("sketch"))
     classes = cut_lineage(classes, "classes")
-    nodes = classes.select("id", "tokens", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select("tree", "id", "tokens", F.xxhash64("tree", "token").alias("node"))
+    nodes = classes.select("id", "sketch", F.posexplode(F.slice("sketch.tokens", 1, TREES)).alias("tree", "token")).select("tree", "id", "sketch", F.xxhash64("tree", "token").alias("node"))
     shared = nodes.groupBy("node").count().where("count > 1").select("node")
     nodes = cut_lineage(nodes.join(shared, "node"), "nodes")
-    links = confirmed(pivot_pairs(nodes), docs, shingle_words, similarity_pct)
-    further = pairs_between(nodes, connected_components(links))
+    links = confirmed(pivot_pairs(nodes, similarity_pct), docs, shingle_words, similarity_pct)
+    further = pairs_between(nodes, connected_components(links), similarity_pct)
     links = links.union(confirmed(further, docs, shingle_words, similarity_pct))
     components = connected_components(links).withColumnRenamed("vertex", "id")
     of_class = classes.join(components, "id", "left").select(*digest, F.coalesce("component", "id").alias("component_id"))
