@@ -188,6 +188,11 @@ def is_contaminated() -> F.Column:
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, of which less than a twentieth occurs in benchmark items."""
-    bad = find_contamination(docs, items, id_col, text_col).where(is_contaminated()).select(F.col("doc_id").alias("contaminated_id")).distinct()
-    return docs.join(bad, docs[id_col].eqNullSafe(bad["contaminated_id"]), "left_anti")
+    """The documents, with all their columns, of which less than a twentieth occurs in benchmark items.
+
+    Rows that share an id, or have none, are judged each on its own.
+    """
+    row_key = F.xxhash64(docs[id_col], docs[text_col])
+    keyed = docs.select(row_key.alias("row_key"), docs[text_col].alias("text"))
+    bad = find_contamination(keyed, items, "row_key", "text").where(is_contaminated()).select(F.col("doc_id").alias("contaminated_key")).distinct()
+    return docs.join(bad, row_key == bad["contaminated_key"], "left_anti")

@@ -129,6 +129,8 @@ def score_quality(docs: DataFrame, model: Model, id_col: str = "doc_id", text_co
 
 
 def keep_good(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, that the model doesn't reject."""
-    bad = score_quality(docs, model, id_col, text_col).where("score < 0.5").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(bad, docs[id_col].eqNullSafe(bad["rejected_id"]), "left_anti")
+    """The documents, with all their columns, that the model doesn't reject. Rows that share an id, or have none, are judged each on its own."""
+    row_key = F.xxhash64(docs[id_col], docs[text_col])
+    keyed = docs.select(row_key.alias("row_key"), docs[text_col].alias("text"))
+    bad = score_quality(keyed, model, "row_key", "text").where("score < 0.5").select(F.col("doc_id").alias("rejected_key")).distinct()
+    return docs.join(bad, row_key == bad["rejected_key"], "left_anti")
