@@ -21,6 +21,8 @@ from tidemark.plans.workspace import cut_lineage
 
 #: Shorter runs are left: headings, licence lines and set phrases.
 MIN_WORDS = 50
+#: Words lie between white space of any kind and length; a line without one is blank.
+WORD = r"\S++"
 
 
 def shared_lines(docs: DataFrame) -> DataFrame:
@@ -29,10 +31,10 @@ def shared_lines(docs: DataFrame) -> DataFrame:
     The first rank is the number of lines in the corpus with a smaller id.
     """
     numbered = F.transform(F.split("text", "\n"), lambda line, pos: F.struct(pos.alias("pos"), line.alias("line")))
-    filled = F.filter(numbered, lambda x: F.trim(x["line"]) != "")
+    filled = F.filter(numbered, lambda x: x["line"].rlike(WORD))
     lines = docs.select("doc", "row_key", F.posexplode(filled).alias("i", "x")).select(
         "doc", "row_key", "i", "x.pos",
-        (F.char_length("x.line") - F.char_length(F.replace("x.line", F.lit(" "))) + 1).alias("words"),
+        F.regexp_count("x.line", F.lit(WORD)).alias("words"),
         F.xxhash64(F.lit(1), "x.line").alias("line"), F.xxhash64(F.lit(2), "x.line").alias("line_2"),
     )
     lines = cut_lineage(lines, "lines")
@@ -124,5 +126,5 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
     lines_of = F.split("text", "\n")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines_of) - 1), "deleted"), lambda pos: F.get(lines_of, pos))
     joined = joined.withColumn("text", F.when(F.col("deleted").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    joined = joined.where(F.col("deleted").isNull() | (F.trim(F.translate("text", "\n", " ")) != ""))
+    joined = joined.where(F.col("deleted").isNull() | F.col("text").rlike(WORD))
     return joined.select(*[F.col("text").alias(c) if c == text_col else F.col("document")[c].alias(c) for c in docs.columns])
