@@ -5,14 +5,15 @@ reaches the driver, never more than ``capacity`` numbers, and the packing is
 planned on those counts: a plan for a billion documents costs as much as one
 for a thousand. First, sets of lengths that provably dominate every
 alternative (the reduction of Martello and Toth) are fixed for as many
-sequences as the counts allow; best-fit decreasing packs what is left.
+sequences as the counts allow. What is left is packed both by best-fit
+decreasing and by filling each sequence as far as it goes; the shorter plan counts.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -34,7 +35,7 @@ def dominating_partner(length: int, capacity: int, counts: Counter) -> int | Non
     """The length that shares a sequence with ``length`` in some best packing; 0 for none, None if that isn't certain.
 
     A single partner dominates all other ways to fill the gap if it fills it
-    exactly or is at least as long as any two documents that fit there.
+    exactly, or if no three documents fit there and no two are longer together.
     """
     gap = capacity - length
     left = sorted(k for k, n in counts.items() if n - (k == length) > 0 and k <= gap)
@@ -42,6 +43,9 @@ def dominating_partner(length: int, capacity: int, counts: Counter) -> int | Non
         return 0
     if left[-1] == gap:
         return gap
+    shortest = [k for k in left[:3] for _ in range(min(3, counts[k] - (k == length)))][:3]
+    if len(shortest) == 3 and sum(shortest) <= gap:
+        return None
     low, high, best = 0, len(left) - 1, 0
     while low <= high:
         pair = left[low] + left[high]
@@ -64,8 +68,33 @@ def best_fit(length: int, capacity: int, counts: Counter) -> Counter:
     return chosen
 
 
+def fullest(length: int, capacity: int, counts: Counter) -> Counter:
+    """Fill a sequence that holds ``length`` as far as any choice of documents can."""
+    gap, sums, steps = capacity - length, 1, []  # bit n of sums: some documents have n tokens together
+    for k in sorted((k for k in counts if k <= gap), reverse=True):
+        n, part = min(gap // k, counts[k] - (k == length)), 1
+        while n > 0:
+            part = min(part, n)
+            steps.append((k, part, sums))
+            sums |= (sums << k * part) & ((1 << gap + 1) - 1)
+            n, part = n - part, 2 * part
+        if sums >> gap:
+            break
+    chosen, total = Counter({length: 1}), sums.bit_length() - 1
+    for k, part, before in reversed(steps):
+        if not before >> total & 1:
+            chosen[k] += part
+            total -= k * part
+    return chosen
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
-    """Contents of the sequences as (count of each length, number of such sequences)."""
+    """Contents of the sequences as (count of each length, number of such sequences): the shorter plan of two ways to fill them."""
+    return min((plan_by(fill, histogram, capacity) for fill in (best_fit, fullest)), key=lambda plan: sum(times for _, times in plan))
+
+
+def plan_by(fill: Callable[[int, int, Counter], Counter], histogram: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """Fix the sequences that are certain, then ``fill`` one after another."""
     counts, plan = Counter({k: n for k, n in histogram.items() if n > 0}), []
 
     def fix(chosen: Counter) -> None:
@@ -80,7 +109,7 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[Count
         while counts[length] and (partner := dominating_partner(length, capacity, counts)) is not None:
             fix(Counter([length, partner] if partner else [length]))
     while counts:
-        fix(best_fit(max(counts), capacity, counts))
+        fix(fill(max(counts), capacity, counts))
     return plan
 
 
