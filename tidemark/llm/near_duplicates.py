@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +29,15 @@ from tidemark.llm.text_batches import byte_class, find_words, mixed, run_hashes,
 from tidemark.plans.workspace import cut_lineage
 
 IS_WORD = byte_class(b" \t\n\v\f\r", others=True)
-#: Minwise tokens of a document, and trees; each tree has a token of its own.
+#: Minwise tokens of a document, and the least number of trees; each tree has a token of its own.
 TOKENS = 32
 TREES = 16
 #: Each bit of a set's bitmap tells whether the number of its shingles that fall there is odd.
 BITMAP_BITS = 512
 #: Larger nodes are compared in blocks of about so many members, each pair of blocks on its own.
 BLOCK_MEMBERS = 2048
-#: Pairs sharing fewer tokens are skipped: at similarity 0.8, fewer than one pair in 20,000.
-LEAST_SHARED = 16
+#: Of the pairs just similar enough, at most this share is skipped for having too few tokens in common.
+MISSED = 1e-6
 
 _tokens = mixed(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64))
 MULTIPLIERS, SHIFTS = _tokens[:TOKENS] | np.uint64(1), _tokens[TOKENS:]
@@ -83,6 +84,16 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(sign, T.StructType([docs.schema[0], *fields]))
 
 
+def least_shared(similarity_pct: int) -> int:
+    """The number of common tokens that pairs of this similarity have, but for ``MISSED`` of them."""
+    p, fewer = similarity_pct / 100, 0.0
+    for n in range(TOKENS):
+        fewer += comb(TOKENS, n) * p**n * (1 - p) ** (TOKENS - n)
+        if fewer > MISSED:
+            return n
+    return TOKENS
+
+
 def likely(a: Column, b: Column, similarity_pct: int) -> Column:
     """Whether two classes, given by their sketches, are worth comparing in full.
 
@@ -93,7 +104,7 @@ def likely(a: Column, b: Column, similarity_pct: int) -> Column:
     unlike = reduce(Column.__add__, [F.bit_count(F.get(a["bitmap"], F.lit(i)).bitwiseXOR(F.get(b["bitmap"], F.lit(i)))) for i in range(BITMAP_BITS // 64)])
     most = (100 - similarity_pct) * (a["n_shingles"] + b["n_shingles"])
     close = ((100 + similarity_pct) * F.abs(a["n_shingles"] - b["n_shingles"]) <= most) & ((100 + similarity_pct) * unlike <= most)
-    return close & (F.size(F.filter(F.zip_with(a["tokens"], b["tokens"], lambda x, y: x == y), lambda same: same)) >= LEAST_SHARED)
+    return close & (F.size(F.filter(F.zip_with(a["tokens"], b["tokens"], lambda x, y: x == y), lambda same: same)) >= least_shared(similarity_pct))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_pct: int) -> DataFrame:
@@ -170,7 +181,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     digest = ["n_shingles", "sum", "fold"]
     classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*digest).agg(F.min("doc_id").alias("id"), F.any_value(F.struct("n_shingles", "tokens", "bitmap")).alias("sketch"))
     classes = cut_lineage(classes, "classes")
-    nodes = classes.select("id", "sketch", F.posexplode(F.slice("sketch.tokens", 1, TREES)).alias("tree", "token")).select("tree", "id", "sketch", F.xxhash64("tree", "token").alias("node"))
+    # Less similar pairs need more trees to meet in one.
+    trees = next(n for n in range(TREES, TOKENS + 1) if n == TOKENS or (1 - similarity_pct / 100) ** n <= MISSED)
+    nodes = classes.select("id", "sketch", F.posexplode(F.slice("sketch.tokens", 1, trees)).alias("tree", "token")).select("tree", "id", "sketch", F.xxhash64("tree", "token").alias("node"))
     shared = nodes.groupBy("node").count().where("count > 1").select("node")
     nodes = cut_lineage(nodes.join(shared, "node"), "nodes")
     links = confirmed(pivot_pairs(nodes, similarity_pct), docs, shingle_words, similarity_pct)
