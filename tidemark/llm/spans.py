@@ -39,6 +39,8 @@ class SpanKind:
 
 
 CONTEXT_CHARS = 48
+#: What stands between the entries of a list; an entry has the context of the one before it.
+LIST_GAP = r"^[^\p{L}\p{N}]*+(?:(?:and|or)[^\p{L}\p{N}]++)?+$"
 THRESHOLD = 0.5
 
 
@@ -56,19 +58,20 @@ def placed(text: Column, found: Column, kind: SpanKind, rank: int) -> Column:
         value = pair["value"]
         start = state["reached"] + F.char_length(pair["gap"])
         end = start + F.char_length(value)
-        score = F.lit(kind.score)
+        score, near = F.lit(kind.score), F.lit(False)
         if kind.context:
-            near = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+            before = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS)))
+            near = before.rlike(kind.context) | (state["near"] & (F.char_length(pair["gap"]) <= CONTEXT_CHARS) & before.rlike(LIST_GAP))
             score += F.when(near, F.lit(kind.context_score)).otherwise(F.lit(0.0))
         span = F.struct(
             start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), value.alias("value"), score.alias("score")
         )
         kept = value.isNotNull() & kind.accept(value) & (score >= THRESHOLD)
         spans = F.when(kept, F.concat(state["spans"], F.array(span).cast(f"array<{SPAN}>"))).otherwise(state["spans"])
-        return F.struct(end.alias("reached"), spans.alias("spans"))
+        return F.struct(end.alias("reached"), near.alias("near"), spans.alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("reached"), none.alias("spans"))
+    start = F.struct(F.lit(0).alias("reached"), F.lit(False).alias("near"), none.alias("spans"))
     return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda state: state["spans"])).otherwise(none)
 
 
