@@ -51,7 +51,6 @@ class Encoder(dict):
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         # How the tokenizer sees plain words: what it makes of the space before one, and whether it folds case.
         self.model = self.tokenizer.model
         normalizer, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer.pre_tokenize_str
