@@ -274,8 +274,9 @@ def test_repeated_events_expand_back_into_rows_in_chunks(spark):
 def test_experiment_tags_need_valid_json(spark):
     good = '{"Experiments": ["a"], "a": {"type": "x"}}'
     docs = [good, good.replace('"', "'"), '{"Experiments": "[\\"a\\"]", "a": {"type": "x"}}', good[:-3], None]
+    docs += [good + " x", good + "}", good + "]", good + good, f"{good}, {good}", f"[{good}]", f" {good} "]
     offers = spark.createDataFrame([(str(i), i, None, doc) for i, doc in enumerate(docs)], "offer_id string, client_id long, snapshot_date date, detail_json string")
-    assert [(r.offer_id, r.experiment, r.type) for r in explode_experiment_tags(offers).collect()] == [("0", "a", "x")]
+    assert [(r.offer_id, r.experiment, r.type) for r in explode_experiment_tags(offers).collect()] == [("0", "a", "x"), (str(len(docs) - 1), "a", "x")]
 
 
 def test_stored_campaign_codes_stay_text(spark, tmp_path):

@@ -29,8 +29,9 @@ REPEAT_CHUNK = 1024
 
 
 def daily_event_hits(events: DataFrame) -> DataFrame:
-    """(metric, client_id, success_date, hits): events reduced to one row per day."""
-    return events.groupBy("metric", "client_id", "success_date").agg(F.count(F.lit(1)).alias("hits"))
+    """(metric, client_id, success_date, hits): events reduced to one row per day. Stored events have hits already."""
+    hits = F.sum("hits") if "hits" in events.columns else F.count(F.lit(1))
+    return events.groupBy("metric", "client_id", "success_date").agg(hits.alias("hits"))
 
 
 def window_buckets(df: DataFrame, start: str = "start_date", end: str = "end_date") -> DataFrame:
@@ -41,8 +42,15 @@ def window_buckets(df: DataFrame, start: str = "start_date", end: str = "end_dat
     return df.withColumn("_bucket", F.explode_outer(months))
 
 
-def _match(population: DataFrame, daily: DataFrame, metric_col: str, end_col: str) -> DataFrame:
-    """Population rows (one per touched month) left-joined to their events in window."""
+def match_events(
+    population: DataFrame, daily: DataFrame, metric_col: str = "metric_name", end_col: str = "end_date", by_month: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Population rows (one per touched month) left-joined to their events in window.
+
+    Without ``by_month`` rows are matched by metric and client alone. That is
+    for events stored in buckets of these columns, which then stay in place.
+    ``carry`` names further event columns to keep, each with ``_e_`` before it.
+    """
     require_columns(population, ("client_id", "start_date", end_col, metric_col), "attribution population")
     require_columns(daily, ("metric", "client_id", "success_date", "hits"), "attribution events")
     ev = daily.select(
@@ -51,15 +59,17 @@ def _match(population: DataFrame, daily: DataFrame, metric_col: str, end_col: st
         F.col("success_date").alias("_e_date"),
         month_index("success_date").alias("_e_bucket"),
         F.col("hits").alias("_e_hits"),
+        *[F.col(c).alias(f"_e_{c}") for c in carry],
     )
-    pop = window_buckets(population, end=end_col)
+    pop = window_buckets(population, end=end_col) if by_month else population
     cond = (
         (pop[metric_col] == ev["_e_metric"])
         & (pop["client_id"] == ev["_e_client"])
-        & (pop["_bucket"] == ev["_e_bucket"])
         & (ev["_e_date"] >= pop["start_date"])
         & (ev["_e_date"] <= pop[end_col])
     )
+    if by_month:
+        cond = cond & (pop["_bucket"] == ev["_e_bucket"])
     return pop.join(ev, cond, "left")
 
 
@@ -72,7 +82,7 @@ def join_outcomes_in_window(
     a null client or date) appear once with null ``success_date``.
     """
     daily = daily_event_hits(events)
-    joined = _match(population, daily, metric_col, end_col)
+    joined = match_events(population, daily, metric_col, end_col)
     base = list(population.columns)
     # One row per assignment with its event days, at most one per day of the window.
     day = F.when(F.col("_e_date").isNotNull(), F.struct("_e_date", "_e_hits"))
@@ -96,6 +106,7 @@ def detect_success(
     metric_col: str = "metric_name",
     end_col: str = "end_date",
     keys: Sequence[str] | None = None,
+    by_month: bool = True,
 ) -> DataFrame:
     """Per assignment: success flag, first success date, days to it, and hit count.
 
@@ -104,7 +115,7 @@ def detect_success(
     groups. Row count equals the population's.
     """
     keys = list(keys or population.columns)
-    joined = _match(population, daily_event_hits(events), metric_col, end_col)
+    joined = match_events(population, daily_event_hits(events), metric_col, end_col, by_month)
     agg = joined.groupBy(*keys).agg(
         F.min("_e_date").alias("first_success_date"),
         F.coalesce(F.sum("_e_hits"), F.lit(0)).cast("bigint").alias("success_hits"),

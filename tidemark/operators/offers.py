@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
+from tidemark.operators.value import lift_over_control, percent
+
 EXPERIMENT_ATTRIBUTES = ("type", "performance", "level", "impact", "method")
 _ATTRIBUTE_SCHEMA = StructType([StructField(a, StringType(), True) for a in EXPERIMENT_ATTRIBUTES])
 
@@ -83,6 +85,19 @@ def snapshot_overlap(
     )
 
 
+def experiment_names(json_col: str = "detail_json") -> Column:
+    """The array under ``Experiments`` of a JSON text; null unless the whole text is one valid document.
+
+    The parser stops at the end of the first document. Inside an array or an
+    object, whatever follows it breaks the outer one or adds an element.
+    """
+    text = F.col(json_col)
+    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    names = F.try_variant_get(F.try_parse_json(text), "$.Experiments", "array<string>")
+    return F.when((F.size(in_array) == 1) & in_object.isNotNull(), names)
+
+
 def explode_experiment_tags(offers: DataFrame, json_col: str = "detail_json") -> DataFrame:
     """One row per offer row and experiment named in its JSON detail.
 
@@ -90,7 +105,7 @@ def explode_experiment_tags(offers: DataFrame, json_col: str = "detail_json") ->
     names, and each name's own entry is an object of the five attributes.
     """
     doc = F.from_json(F.col(json_col), MapType(StringType(), StringType()))
-    names = F.try_variant_get(F.try_parse_json(json_col), "$.Experiments", "array<string>")
+    names = experiment_names(json_col)
     exploded = offers.select("offer_id", "client_id", "snapshot_date", doc.alias("_doc"), F.explode(names).alias("experiment"))
     attrs = F.from_json(F.col("_doc").getItem(F.col("experiment")), _ATTRIBUTE_SCHEMA)
     return exploded.select(
@@ -112,3 +127,23 @@ def join_offer_history(population: DataFrame, offers: DataFrame) -> DataFrame:
     )
     cond = (population["tactic_id"] == o["_o_tactic"]) & (population["client_id"] == o["_o_client"])
     return population.join(o, cond, "left").select(*population.columns, "offer_id", "channel_code", "status_code")
+
+
+def experiment_members(offers: DataFrame, json_col: str = "detail_json") -> DataFrame:
+    """Distinct (client_id, tactic_id, experiment): who was under which experiment, by any offer of any snapshot."""
+    tagged = offers.where(F.col("client_id").isNotNull() & F.col("tactic_id").isNotNull())
+    named = tagged.select(F.col("client_id").cast("string").alias("client_id"), "tactic_id", F.explode(experiment_names(json_col)).alias("experiment"))
+    return named.where(F.col("experiment").isNotNull()).distinct()
+
+
+def experiment_results(attributed: DataFrame, members: DataFrame, controls: DataFrame) -> DataFrame:
+    """Success rate of every experiment per campaign and test group, and its lift over the campaign's control in it.
+
+    An assignment counts once in each experiment that its client and tactic
+    belong to. The control is compared within the same experiment.
+    """
+    rows = attributed.join(members, ["client_id", "tactic_id"])
+    counts = rows.groupBy("experiment", "campaign", "test_group").agg(F.count("*").alias("assignments"), F.sum("success_flag").alias("successes"))
+    return lift_over_control(counts.withColumn("rate", percent("successes", "assignments")), controls, ("experiment", "campaign")).select(
+        "experiment", "campaign", "test_group", "assignments", "successes", "rate", "lift"
+    )

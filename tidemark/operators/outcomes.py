@@ -9,13 +9,14 @@ is attributed by the same single join.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import client_id_from_card, normalize_client_id
+from tidemark.functions.columns import CARD_CLIENT_LENGTH, CARD_CLIENT_START, client_id_from_card, normalize_client_id
 from tidemark.sources.tables import check_columns
 
 RULE_KINDS = ("in", "equals", "pairs", "not_null", "greater", "prefix", "first_char_after")
@@ -110,6 +111,43 @@ class MetricDefinition:
         return out.distinct() if self.distinct else out
 
 
+def named_events(events: DataFrame, metric: str) -> DataFrame:
+    """A user's events as (client_id, success_date), ready to join; fails, naming the metric, if a column is missing."""
+    check_columns(events.columns, ("client_id", "success_date"), f"metric {metric!r}")
+    out = events.select(normalize_client_id(F.col("client_id").cast("string")).alias("client_id"), F.col("success_date").cast("date").alias("success_date"))
+    return out.where("client_id IS NOT NULL AND success_date IS NOT NULL")
+
+
+@dataclass(frozen=True)
+class SqlMetric:
+    """A success metric given as SQL text that selects client_id and success_date.
+
+    The text names the input tables it reads in braces, such as ``{pos_log}``;
+    ``sources`` lists them.
+    """
+
+    name: str
+    query: str
+    sources: tuple[str, ...]
+
+    def events(self, tables) -> DataFrame:
+        return named_events(tables.spark.sql(self.query, **{s: tables[s] for s in self.sources}), self.name)
+
+
+@dataclass(frozen=True)
+class FunctionMetric:
+    """A success metric given as a function from the input tables to a DataFrame with client_id and success_date."""
+
+    name: str
+    function: Callable[[Any], DataFrame]
+
+    def events(self, tables) -> DataFrame:
+        return named_events(self.function(tables), self.name)
+
+
+Metric = MetricDefinition | SqlMetric | FunctionMetric
+
+
 # Qualifying card statuses: 06 active, 08 approved; service 36 is the debit product.
 CARD_STATUSES = ("06", "08")
 DEBIT_SERVICE = 36
@@ -182,7 +220,41 @@ def standard_metrics() -> dict[str, MetricDefinition]:
     return {m.name: m for m in (card_acquisition(), card_activation(), card_usage(), wallet_provisioning())}
 
 
-def load_outcome(tables, metric: MetricDefinition | str, metrics: Mapping[str, MetricDefinition] | None = None) -> DataFrame:
+def large_purchase(above: int = 100) -> MetricDefinition:
+    """Card usage of more than an amount, by rules."""
+    usage = card_usage()
+    return replace(usage, name="large_purchase", rules={**usage.rules, "greater": {"amount": above}})
+
+
+def wallet_provisioning_query() -> SqlMetric:
+    """Wallet provisioning as an analyst would write it."""
+    query = f"""
+        SELECT DISTINCT substring(card_no, {CARD_CLIENT_START}, {CARD_CLIENT_LENGTH}) AS client_id, txn_date AS success_date
+        FROM {{pos_log}}
+        WHERE amount = 0 AND entry_mode = '{WALLET_ENTRY_MODE}' AND service_code = {DEBIT_SERVICE}
+          AND startswith(card_no, '{WALLET_CARD_PREFIX}') AND startswith(debit_card_no, '{WALLET_DEBIT_PREFIX}')
+          AND substring(token_requestor_id, 1, 1) > '0'
+          AND token_requestor_id IN (SELECT token_id FROM {{wallet_tokens}} WHERE wallet_flag = 'Y')"""
+    return SqlMetric("wallet_provisioning", query, ("pos_log", "wallet_tokens"))
+
+
+def reactivation(after_days: int = 90) -> FunctionMetric:
+    """A client's first day of card usage after a pause, by a function."""
+
+    def events(tables) -> DataFrame:
+        days = card_usage().events(tables).distinct()
+        before = F.lag("success_date").over(Window.partitionBy("client_id").orderBy("success_date"))
+        return days.withColumn("before", before).where(F.datediff("success_date", "before") >= after_days)
+
+    return FunctionMetric("reactivation", events)
+
+
+def example_custom_metrics() -> dict[str, Metric]:
+    """One metric of each kind that users can define."""
+    return {m.name: m for m in (large_purchase(), wallet_provisioning_query(), reactivation())}
+
+
+def load_outcome(tables, metric: Metric | str, metrics: Mapping[str, Metric] | None = None) -> DataFrame:
     """Events (client_id, success_date) of one metric."""
     if isinstance(metric, str):
         metric = (metrics or standard_metrics())[metric]
@@ -190,7 +262,7 @@ def load_outcome(tables, metric: MetricDefinition | str, metrics: Mapping[str, M
 
 
 def outcome_events(
-    tables, names: Iterable[str], metrics: Mapping[str, MetricDefinition] | None = None
+    tables, names: Iterable[str], metrics: Mapping[str, Metric] | None = None
 ) -> DataFrame:
     """Stacked events (metric, client_id, success_date) of the named metrics."""
     metrics = metrics or standard_metrics()

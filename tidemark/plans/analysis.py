@@ -69,7 +69,8 @@ class Analysis:
     ``campaigns`` restricts the run to those codes (default: all). ``history``
     replaces the assignment history, e.g. with a filtered copy. ``cohorts``
     (campaign, cohort) limits what is attributed; tactics are still told from
-    the whole population.
+    the whole population. ``outcomes`` gives the success events as stored by
+    ``outcome_store``, in place of the sources.
     """
 
     def __init__(
@@ -80,6 +81,7 @@ class Analysis:
         metrics: Mapping[str, MetricDefinition] | None = None,
         history: DataFrame | None = None,
         cohorts: DataFrame | None = None,
+        outcomes: DataFrame | None = None,
     ):
         self.tables = tables
         self.campaigns = list(campaigns) if campaigns is not None else None
@@ -87,6 +89,7 @@ class Analysis:
         self.metrics = dict(metrics or standard_metrics())
         self._history = history
         self._cohorts = cohorts
+        self._outcomes = outcomes
         self._materialized = False
 
     @property
@@ -107,7 +110,7 @@ class Analysis:
 
     def limited_to(self, cohorts: DataFrame) -> "Analysis":
         """The same analysis for some cohorts only."""
-        return Analysis(self.tables, self.campaigns, self.include_engagement, self.metrics, self._history, cohorts)
+        return Analysis(self.tables, self.campaigns, self.include_engagement, self.metrics, self._history, cohorts, self._outcomes)
 
     @property
     def analysed_population(self) -> DataFrame:
@@ -135,6 +138,8 @@ class Analysis:
 
     @cached_property
     def events(self) -> DataFrame:
+        if self._outcomes is not None:
+            return self._outcomes.where(F.col("metric").isin(self.metric_names))
         return outcome_events(self.tables, self.metric_names, self.metrics)
 
     @cached_property
@@ -150,7 +155,7 @@ class Analysis:
             # Chosen campaigns or cohorts span few dates: read no events outside of them.
             first, last = self.analysed_population.agg(F.min("start_date"), F.max("end_date")).first()
             events = events.filter(F.col("success_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-        return detect_success(self.population_metrics, events)
+        return detect_success(self.population_metrics, events, by_month=self._outcomes is None)
 
     def attributed_for(self, role: str) -> DataFrame:
         return self.attributed_all.filter(F.col("metric_role") == role).select(
