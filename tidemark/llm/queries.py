@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, fingerprints, language, near_duplicates, packing, personal_data, quality, repeated_lines, secret_scan, token_files
+from tidemark.llm import decontamination, fingerprints, language, lexical_search, mixing, near_duplicates, packing, personal_data, quality, repeated_lines, secret_scan, token_files
 from tidemark.llm.spans import listed
-from tidemark.plans.workspace import new_run_dir
+from tidemark.plans.workspace import cut_lineage, new_run_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,3 +101,20 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_resistance(spark: SparkSession, root: str) -> DataFrame:
     """How well each document's fingerprint tells an edited version from another document."""
     return fingerprints.edit_resistance(table(spark, root, "documents"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mixture of all sources takes; the sources weigh 1, 2, 3 and again from 1, in order of name."""
+    sized = cut_lineage(mixing.document_sizes(table(spark, root, "documents")), "sizes")
+    in_order = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = sized.select("source").distinct().select("source", (F.pmod(in_order - 1, F.lit(3)) + 1).cast("double").alias("weight"))
+    targets = cut_lineage(mixing.source_targets(sized, weights), "targets")
+    taken = mixing.mix(sized, targets).groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    of_source = targets.withColumnRenamed("source", "_source")
+    known = sized.join(of_source, sized["source"].eqNullSafe(of_source["_source"])).join(taken, "doc_id", "left")
+    return known.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
