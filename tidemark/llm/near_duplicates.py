@@ -1,4 +1,4 @@
-"""Groups of near-identical documents by a similarity join on minwise tokens.
+"""Groups of near-identical documents by a chosen-path similarity join.
 
 Documents are sets of word shingles. Documents with equal sets form one class,
 and only one of each class goes on. A minwise token is shared by two sets with
@@ -7,9 +7,16 @@ by one such token, so similar classes meet in a node of some tree.
 
 The members of each node are first compared with a pivot. What that connects
 needs no more work, so a connected group of any size costs time in proportion
-to it. All other members are compared with the whole node, however large it is:
-by a bitmap of each set, which bounds the similarity of two sets from above.
-Every link is confirmed on the full sets.
+to it. A node in which many members are left over branches by further tokens:
+each member follows two of them, which similar classes rarely both differ in,
+while classes that are too far apart scatter. Small nodes, and what is left of
+large ones after ``LEVELS`` branchings, are compared exhaustively, by a bitmap
+of each set, which bounds the similarity of two sets from above. Every link is
+confirmed on the full sets.
+
+A pair at similarity 0.8 stays together in a tree with a probability of 0.75
+however often it branches. The trees are independent of each other, and at
+least 16: about one such pair in a million is missed by all of them.
 """
 
 from __future__ import annotations
@@ -34,7 +41,11 @@ TOKENS = 32
 TREES = 16
 #: Each bit of a set's bitmap tells whether the number of its shingles that fall there is odd.
 BITMAP_BITS = 512
-#: Larger nodes are compared in blocks of about so many members, each pair of blocks on its own.
+#: A node of which more than the square of this would have to be compared branches further.
+SMALL_NODE = 2048
+#: How often a node branches at most.
+LEVELS = 4
+#: Nodes are compared in blocks of about so many members, each pair of blocks on its own.
 BLOCK_MEMBERS = 2048
 #: Of the pairs just similar enough, at most this share is skipped for having too few tokens in common.
 MISSED = 1e-6
@@ -56,7 +67,7 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     lowest = np.full(TOKENS, np.iinfo(np.uint64).max)
     for i in range(0, len(shingles), 4096):
         np.minimum(lowest, (shingles[i : i + 4096, None] * MULTIPLIERS + SHIFTS).min(axis=0), out=lowest)
-    return (lowest >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return lowest.view(np.int64)
 
 
 def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -65,7 +76,7 @@ def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document: n_shingles, a digest of its set, its minwise tokens and its bitmap."""
+    """Per document: key, n_shingles, a digest of its set, its minwise tokens and its bitmap."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,10 +88,10 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 tokens.append(minwise_tokens(shingles))
                 bitmaps.append(parity_bitmap(shingles))
             digests = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (sums, folds)]
-            lists = [pa.array(tokens, pa.list_(pa.int32())), pa.array(bitmaps, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *digests, *lists], ["doc_id", "n_shingles", "sum", "fold", "tokens", "bitmap"])
+            lists = [pa.array(tokens, pa.list_(pa.int64())), pa.array(bitmaps, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), *digests, *lists], ["key", "n_shingles", "sum", "fold", "tokens", "bitmap"])
 
-    fields = T._parse_datatype_string("n_shingles long, sum long, fold long, tokens array<int>, bitmap array<long>").fields
+    fields = T._parse_datatype_string("n_shingles long, sum long, fold long, tokens array<long>, bitmap array<long>").fields
     return docs.mapInArrow(sign, T.StructType([docs.schema[0], *fields]))
 
 
@@ -134,33 +145,52 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_
 
 
 def pivot_pairs(nodes: DataFrame, similarity_pct: int) -> DataFrame:
-    """Each class with a pivot of every node that it is in, if the two are likely similar. Every tree has pivots of its own."""
-    first = F.min_by(F.struct("id", "sketch"), F.xxhash64("tree", "id"))
+    """Each class with a pivot of every node that it is in, if the two are likely similar. Every node has a pivot of its own."""
+    first = F.min_by(F.struct("id", "sketch"), F.xxhash64("node", "id"))
     pivots = nodes.groupBy("node").agg(first.alias("pivot"))
     pairs = nodes.join(pivots, "node").where((F.col("id") != F.col("pivot.id")) & likely(F.col("sketch"), F.col("pivot.sketch"), similarity_pct))
     return pairs.select(F.col("id").alias("a"), F.col("pivot.id").alias("b")).distinct()
 
 
+def open_sizes(nodes: DataFrame) -> DataFrame:
+    """Nodes with members that aren't connected yet: their size, their largest component and the number of members outside of it."""
+    parts = nodes.groupBy("node", "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest")).where("largest.n < n")
+    return sizes.select("node", "n", F.col("largest.component").alias("largest"), (F.col("n") - F.col("largest.n")).alias("outside"))
+
+
+def small_nodes(nodes: DataFrame) -> DataFrame:
+    """The nodes to compare: small ones as they are, large ones after branching. Columns as in ``nodes``, with n and largest."""
+    found = []
+    for level in range(LEVELS + 1):
+        sized = cut_lineage(nodes.join(open_sizes(nodes), "node"), "open-nodes")
+        large = F.col("n") * F.col("outside") > SMALL_NODE**2
+        if level == LEVELS or sized.where(large).isEmpty():
+            return reduce(DataFrame.union, [*found, sized.drop("outside")])
+        found.append(sized.where(~large).drop("outside"))
+        # All members of a node follow the same two tokens.
+        tokens = [F.get("sketch.tokens", F.pmod(F.xxhash64("node", F.lit(i)), F.lit(TOKENS)).cast("int")) for i in range(2)]
+        children = F.array(*[F.xxhash64("node", F.lit(i), token) for i, token in enumerate(tokens)])
+        nodes = cut_lineage(sized.where(large).select(F.explode(children).alias("node"), "id", "sketch", "component"), "branches")
+
+
 def pairs_between(nodes: DataFrame, components: DataFrame, similarity_pct: int) -> DataFrame:
-    """All likely pairs of classes that meet in a node and are not connected yet.
+    """All likely pairs of classes that meet in a small node and are not connected yet.
 
     The largest component of a node is not compared with itself, so the work
     is the number of members outside it times the number of all members.
     """
     nodes = nodes.join(components.withColumnRenamed("vertex", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    nodes = cut_lineage(nodes, "nodes")
-    parts = nodes.groupBy("node", "component").agg(F.count("*").alias("n"))
-    sizes = parts.groupBy("node").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest")).where("largest.n < n")
-    sizes = sizes.select("node", F.col("largest.component").alias("largest"), F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks"))
-    open_nodes = cut_lineage(nodes.join(sizes, "node"), "open-nodes")
+    leaves = small_nodes(nodes.select("node", "id", "sketch", "component")).withColumn("blocks", F.ceil(F.col("n") / BLOCK_MEMBERS))
+    # A pair that meets in several nodes is taken from the first of them.
+    own_nodes = leaves.groupBy("id").agg(F.collect_set("node").alias("met"))
+    leaves = cut_lineage(leaves.join(own_nodes, "id"), "leaves")
     own, every = F.pmod(F.xxhash64("id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    outside = open_nodes.where("component != largest").select("node", own.alias("row"), every.alias("column"), "tree", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("sketch").alias("sketch_a"))
-    members = open_nodes.select("node", every.alias("row"), own.alias("column"), "largest", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("sketch").alias("sketch_b"))
+    outside = leaves.where("component != largest").select("node", own.alias("row"), every.alias("column"), F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("sketch").alias("sketch_a"), F.col("met").alias("met_a"))
+    members = leaves.select("node", every.alias("row"), own.alias("column"), "largest", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("sketch").alias("sketch_b"), F.col("met").alias("met_b"))
     apart = (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("largest")) | (F.col("a") < F.col("b")))
-    # A pair that meets in several trees is taken from the first.
-    before = [F.slice(F.col(sketch)["tokens"], F.lit(1), F.col("tree")) for sketch in ("sketch_a", "sketch_b")]
-    met = F.exists(F.zip_with(*before, lambda x, y: x == y), lambda same: same)
-    return outside.join(members, ["node", "row", "column"]).where(apart & likely(F.col("sketch_a"), F.col("sketch_b"), similarity_pct) & ~met).select("a", "b")
+    first = F.array_min(F.array_intersect("met_a", "met_b")) == F.col("node")
+    return outside.join(members, ["node", "row", "column"]).where(apart & likely(F.col("sketch_a"), F.col("sketch_b"), similarity_pct) & first).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,33 +200,50 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity_pct: int
     shingles (A-Z in lower case, words between white space) have a Jaccard
     similarity of at least ``similarity_pct`` hundredths; a text with fewer
     words is one shingle. Returns one row per document: doc_id, n_shingles,
-    component_id (the smallest id reachable over links) and kept (whether that
-    is the document's own). Null and empty texts and texts without words are
-    linked with nothing. Rows with a null id form no group: their component_id
-    is null and they are kept. Repeated rows give repeated rows. An empty table
-    gives none. Other columns are not read.
+    component_id (the smallest id reachable over links) and kept (whether the
+    document is the one that stands for its group). Null and empty texts and
+    texts without words are linked with nothing. Different texts that share an
+    id, or have none, count as documents of their own; a null id is smaller
+    than others. Repeated rows give repeated rows. An empty table gives none.
+    Other columns are not read.
     """
-    docs = docs.select(F.col(id_col), F.col(text_col))
-    signed = cut_lineage(signatures(docs, shingle_words), "signatures").withColumnRenamed(id_col, "doc_id")
+    key = F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))
+    return grouped(docs.select(key.alias("key"), F.col(text_col).alias("text")), shingle_words, similarity_pct).select(
+        "key.doc_id", "n_shingles", F.col("component.doc_id").alias("component_id"), (F.col("key") == F.col("component")).alias("kept")
+    )
+
+
+def grouped(docs: DataFrame, shingle_words: int, similarity_pct: int) -> DataFrame:
+    """key, n_shingles and component (the smallest key of the group) of each (key, text); equal keys have equal texts."""
+    signed = cut_lineage(signatures(docs, shingle_words), "signatures")
     digest = ["n_shingles", "sum", "fold"]
-    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*digest).agg(F.min("doc_id").alias("id"), F.any_value(F.struct("n_shingles", "tokens", "bitmap")).alias("sketch"))
+    classes = signed.where("n_shingles > 0").groupBy(*digest).agg(F.min("key").alias("id"), F.any_value(F.struct("n_shingles", "tokens", "bitmap")).alias("sketch"))
     classes = cut_lineage(classes, "classes")
     # Less similar pairs need more trees to meet in one.
     trees = next(n for n in range(TREES, TOKENS + 1) if n == TOKENS or (1 - similarity_pct / 100) ** n <= MISSED)
-    nodes = classes.select("id", "sketch", F.posexplode(F.slice("sketch.tokens", 1, trees)).alias("tree", "token")).select("tree", "id", "sketch", F.xxhash64("tree", "token").alias("node"))
+    nodes = classes.select("id", F.posexplode(F.slice("sketch.tokens", 1, trees)).alias("tree", "token")).select("id", F.xxhash64("tree", "token").alias("node"))
     shared = nodes.groupBy("node").count().where("count > 1").select("node")
-    nodes = cut_lineage(nodes.join(shared, "node"), "nodes")
+    # Only classes that share a node need their sketches.
+    nodes = cut_lineage(cut_lineage(nodes.join(shared, "node"), "shared-nodes").join(classes.select("id", "sketch"), "id"), "nodes")
     links = confirmed(pivot_pairs(nodes, similarity_pct), docs, shingle_words, similarity_pct)
     further = pairs_between(nodes, connected_components(links), similarity_pct)
     links = links.union(confirmed(further, docs, shingle_words, similarity_pct))
     components = connected_components(links).withColumnRenamed("vertex", "id")
-    of_class = classes.join(components, "id", "left").select(*digest, F.coalesce("component", "id").alias("component_id"))
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    grouped = signed.select("doc_id", *digest).join(of_class, digest, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
-    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    of_class = classes.join(components, "id", "left").select(*digest, F.coalesce("component", "id").alias("component"))
+    own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("key"))
+    return signed.select("key", *digest).join(of_class, digest, "left").select("key", "n_shingles", own.alias("component"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, without those that are near copies of a document with a smaller id."""
-    copies = near_duplicates(docs, id_col=id_col, text_col=text_col).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs[id_col] == copies["copy_id"], "left_anti")
+    """The documents, with all their columns, without near copies of others: of each group the one with the smallest id stays.
+
+    Of equal rows without words one stays as well.
+    """
+    key = F.struct(docs[id_col].alias("doc_id"), F.xxhash64(docs[text_col]).alias("text_hash"))
+    keys = cut_lineage(grouped(docs.select(key.alias("key"), docs[text_col].alias("text")), 5, 80), "groups")
+    counts = keys.groupBy("key").agg(F.any_value(F.col("key") != F.col("component")).alias("copy"), F.count("*").alias("n"))
+    # Most rows neither go nor repeat, so they stay where they are.
+    special = cut_lineage(counts.where("copy OR n > 1"), "copies")
+    unique = docs.join(special, key == special["key"], "left_anti")
+    repeated = docs.withColumn("_key", key).join(special.where("NOT copy").select(F.col("key").alias("_key")), "_key", "left_semi").dropDuplicates(["_key"])
+    return unique.union(repeated.select(*docs.columns))
