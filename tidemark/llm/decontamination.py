@@ -195,4 +195,6 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id
     row_key = F.xxhash64(docs[id_col], docs[text_col])
     keyed = docs.select(row_key.alias("row_key"), docs[text_col].alias("text"))
     bad = find_contamination(keyed, items, "row_key", "text").where(is_contaminated()).select(F.col("doc_id").alias("contaminated_key")).distinct()
+    # As a table its size is known: a short list then goes to the documents, and not they to it.
+    bad = cut_lineage(bad, "contaminated")
     return docs.join(bad, row_key == bad["contaminated_key"], "left_anti")

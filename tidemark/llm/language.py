@@ -8,7 +8,6 @@ runner-up is almost as small, the answer is marked as uncertain.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,6 @@ LEVEL = 9
 #: The least lead over the runner-up, as a share of its size, for a certain answer.
 LEAST_MARGIN = 0.01
 
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII marks and digits say nothing about the language.
 MARKS = bytes(b for b in range(33, 127) if not chr(b).isalpha())
 
@@ -59,7 +57,7 @@ class Identifier:
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score and whether the margin suffices."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         data = letters(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]

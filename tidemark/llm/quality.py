@@ -76,6 +76,10 @@ def margins(model: Model, texts: pa.Array) -> np.ndarray:
     return np.concatenate(out)
 
 
+def score_of(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-STEEPNESS * margins))
+
+
 def fit(texts: pa.Array, good: np.ndarray) -> Model:
     """Fit the model to labelled texts. Without texts of both classes it gives the class there is, or 1."""
     docs = []
@@ -121,16 +125,19 @@ def score_quality(docs: DataFrame, model: Model, id_col: str = "doc_id", text_co
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = 1 / (1 + np.exp(-STEEPNESS * margins(shared.value, batch.column(1))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            scores = pa.array(score_of(margins(shared.value, batch.column(1))), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], ["doc_id", "score"])
 
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col))
     return own.mapInArrow(find, T.StructType([own.schema[0], T.StructField("score", T.DoubleType())]))
 
 
-def keep_good(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, that the model doesn't reject. Rows that share an id, or have none, are judged each on its own."""
-    row_key = F.xxhash64(docs[id_col], docs[text_col])
-    keyed = docs.select(row_key.alias("row_key"), docs[text_col].alias("text"))
-    bad = score_quality(keyed, model, "row_key", "text").where("score < 0.5").select(F.col("doc_id").alias("rejected_key")).distinct()
-    return docs.join(bad, row_key == bad["rejected_key"], "left_anti")
+def keep_good(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, that the model doesn't reject. Each row is judged where it lies."""
+    shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(score_of(margins(shared.value, batch.column(at))) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
