@@ -3,7 +3,8 @@
 Documents are sets of word shingles. Documents with equal sets form one class,
 and only one of each class goes on. A minwise token is shared by two sets with
 a probability equal to their similarity. Each tree deals the classes to nodes
-by one such token, so similar classes meet in a node of some tree.
+by tokens of its own: two, as long as similar classes still meet in some tree.
+Classes that merely have a passage in common rarely share two tokens.
 
 The members of each node are first compared with a pivot. What that connects
 needs no more work, so a connected group of any size costs time in proportion
@@ -14,9 +15,9 @@ large ones after ``LEVELS`` branchings, are compared exhaustively, by a bitmap
 of each set, which bounds the similarity of two sets from above. Every link is
 confirmed on the full sets.
 
-A pair at similarity 0.8 stays together in a tree with a probability of 0.75
-however often it branches. The trees are independent of each other, and at
-least 16: about one such pair in a million is missed by all of them.
+A pair at similarity 0.8 stays together in a tree with a probability of 0.6
+however often it branches. The 16 trees are independent of each other: less
+than one such pair in a million is missed by all of them.
 """
 
 from __future__ import annotations
@@ -36,9 +37,8 @@ from tidemark.llm.text_batches import byte_class, find_words, mixed, run_hashes,
 from tidemark.plans.workspace import cut_lineage
 
 IS_WORD = byte_class(b" \t\n\v\f\r", others=True)
-#: Minwise tokens of a document, and the least number of trees; each tree has a token of its own.
+#: Minwise tokens of a document, dealt out to the trees.
 TOKENS = 32
-TREES = 16
 #: Each bit of a set's bitmap tells whether the number of its shingles that fall there is odd.
 BITMAP_BITS = 512
 #: A node of which more than the square of this would have to be compared branches further.
@@ -95,6 +95,14 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(sign, T.StructType([docs.schema[0], *fields]))
 
 
+def tokens_per_tree(similarity_pct: int) -> int:
+    """As many as leave at most ``MISSED`` of the pairs of this similarity without a common node; at least one."""
+    p, n = similarity_pct / 100, 1
+    while (1 - p ** (n + 1)) ** (TOKENS // (n + 1)) <= MISSED:
+        n += 1
+    return n
+
+
 def least_shared(similarity_pct: int) -> int:
     """The number of common tokens that pairs of this similarity have, but for ``MISSED`` of them."""
     p, fewer = similarity_pct / 100, 0.0
@@ -219,9 +227,9 @@ def grouped(docs: DataFrame, shingle_words: int, similarity_pct: int) -> DataFra
     digest = ["n_shingles", "sum", "fold"]
     classes = signed.where("n_shingles > 0").groupBy(*digest).agg(F.min("key").alias("id"), F.any_value(F.struct("n_shingles", "tokens", "bitmap")).alias("sketch"))
     classes = cut_lineage(classes, "classes")
-    # Less similar pairs need more trees to meet in one.
-    trees = next(n for n in range(TREES, TOKENS + 1) if n == TOKENS or (1 - similarity_pct / 100) ** n <= MISSED)
-    nodes = classes.select("id", F.posexplode(F.slice("sketch.tokens", 1, trees)).alias("tree", "token")).select("id", F.xxhash64("tree", "token").alias("node"))
+    length = tokens_per_tree(similarity_pct)
+    trees = F.array(*[F.xxhash64(F.lit(first), F.slice("sketch.tokens", first + 1, length)) for first in range(0, TOKENS - length + 1, length)])
+    nodes = classes.select("id", F.explode(trees).alias("node"))
     shared = nodes.groupBy("node").count().where("count > 1").select("node")
     # Only classes that share a node need their sketches.
     nodes = cut_lineage(cut_lineage(nodes.join(shared, "node"), "shared-nodes").join(classes.select("id", "sketch"), "id"), "nodes")
