@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.decontamination import fingerprint_bitmap, in_bitmap
 from tidemark.llm.text_batches import byte_class, find_words, mixed, run_hashes, text_pieces
 from tidemark.plans.workspace import cut_lineage
 
@@ -129,8 +130,14 @@ def likely(a: Column, b: Column, similarity_pct: int) -> Column:
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_pct: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
+    pairs = cut_lineage(pairs.select("a", "b"), "pairs")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    # Texts stay where they lie: a bitmap of fixed size tells most of those that are in no pair, and only sets are moved.
+    shared = docs.sparkSession.sparkContext.broadcast(fingerprint_bitmap(ids.select(F.array(F.xxhash64("id")).alias("fingerprints"))))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(in_bitmap(shared.value, batch.column(2).to_numpy().view(np.uint64))))
             packed = [s.tobytes() for s in shingle_sets(batch.column(1), shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "shingles"])
 
@@ -143,11 +150,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_
                 similar.append(100 * common >= similarity_pct * (len(a) + len(b) - common))
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
-    pairs = cut_lineage(pairs.select("a", "b"), "pairs")
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.join(ids, docs[0] == ids["id"], "left_semi").dropDuplicates([docs.columns[0]])
     schema = T.StructType([T.StructField("id", docs.schema[0].dataType), T.StructField("shingles", T.BinaryType())])
-    found = cut_lineage(texts.mapInArrow(sets, schema), "shingles")
+    likely_in_pairs = docs.select(docs[0], docs[1], F.xxhash64(docs[0]).alias("hash")).mapInArrow(sets, schema)
+    found = cut_lineage(likely_in_pairs.join(ids, "id", "left_semi").dropDuplicates(["id"]), "shingles")
     both = pairs.join(found.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").join(found.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
     return cut_lineage(both.select("a", "b", "of_a", "of_b").mapInArrow(compare, pairs.schema), "links")
 
