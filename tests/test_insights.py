@@ -27,6 +27,9 @@ CASES = {
     "experiment_results": (insights.experiment_results, q.EXPERIMENT_RESULTS_SQL),
     "campaign_value_report": (insights.campaign_value_report, q.CAMPAIGN_VALUE_REPORT_SQL),
     "arm_balance": (insights.arm_balance, q.ARM_BALANCE_SQL),
+    "success_forecast": (insights.success_forecast, q.SUCCESS_FORECAST_SQL),
+    "delivered_email_effect": (insights.delivered_email_effect, q.DELIVERED_EMAIL_EFFECT_SQL),
+    "email_pressure": (insights.email_pressure, q.EMAIL_PRESSURE_SQL),
     "custom_metric_results": (insights.custom_metric_results, q.CUSTOM_METRIC_RESULTS_SQL),
 }
 

@@ -187,6 +187,11 @@ def test_outcomes_are_read_once(spark, sf0001, name):
     assert len(scans) == 1
 
 
+def test_a_whole_run_reads_the_history_once(spark, sf0001):
+    plan = _plan(Analysis(Tables(spark, sf0001)).materialize().curves())
+    assert "card_txns.parquet" not in plan and "tactic_history.parquet" not in plan
+
+
 def test_a_campaigns_dates_limit_the_events_read(spark, sf0001):
     plan = _plan(Analysis(Tables(spark, sf0001), ["USE"]).attributed)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(txn_date,.*LessThanOrEqual\(txn_date,", plan)

@@ -91,7 +91,7 @@ def email_tactics(population: DataFrame) -> DataFrame:
 
 
 def profile_population(population: DataFrame) -> DataFrame:
-    """Row counts by test group, report group and trimmed channel, plus the email total.
+    """Row counts by test group, report group and trimmed channel, plus the email total (0 for a campaign without email).
 
     One pass over the population: each row is expanded into its four
     (dimension, value) pairs and counted once, with partial aggregation
@@ -108,9 +108,8 @@ def profile_population(population: DataFrame) -> DataFrame:
     )
     return (
         population.select("campaign", F.inline(pairs))
-        .filter("keep")
         .groupBy("campaign", "dimension", "value")
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        .agg(F.count_if("keep").alias("row_count"))
     )
 
 
@@ -206,8 +205,7 @@ SELECT campaign, 'report_group', report_group, count(*) FROM population GROUP BY
 UNION ALL
 SELECT campaign, 'channel', trim(channel), count(*) FROM population GROUP BY ALL
 UNION ALL
-SELECT campaign, 'email', NULL, count(*) FROM population
-WHERE coalesce(contains(trim(channel), 'EM'), false) GROUP BY campaign"""
+SELECT campaign, 'email', NULL, count(*) FILTER (contains(trim(channel), 'EM')) FROM population GROUP BY campaign"""
 
 PSEUDONYMIZED_POPULATION_SQL = f"""WITH {POPULATION_SQL}
 SELECT * REPLACE (md5(client_id) AS client_id) FROM population"""

@@ -259,14 +259,17 @@ class Analysis:
     def materialize(self) -> "Analysis":
         """Cut the lineage of the shared steps for runs that read them several times.
 
-        The attributed table and the engagement pivot feed several branches
-        of a full run (primary and secondary curves, email curves, breakdown).
+        The population, the attributed table and the engagement pivot feed several
+        branches of a full run (primary and secondary curves, email curves, breakdown).
         Filters pushed into each branch keep Spark from reusing one shuffle
-        for all of them, so without this each branch recomputes the interval
-        join. Both are written once as reliable checkpoints in the shared
+        for all of them, so without this each branch reads the history and
+        recomputes the interval join. Each is written once as reliable checkpoints in the shared
         folder, which also survive lost executors.
         """
         if not self._materialized:
+            self.__dict__["population"] = cut_lineage(self.population, "population")
+            for derived in ("population_metrics", "attributed_all", "measured_population", "email_tactic_ids", "feedback", "engagement"):
+                self.__dict__.pop(derived, None)
             self.__dict__["attributed_all"] = cut_lineage(self.attributed_all)
             if self.include_engagement:
                 self.__dict__["engagement"] = cut_lineage(self.engagement)

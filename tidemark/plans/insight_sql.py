@@ -5,7 +5,7 @@ from __future__ import annotations
 from tidemark.operators.outcomes import OUTCOME_CARD_USAGE_SQL, OUTCOME_WALLET_PROVISIONING_SQL
 from tidemark.operators.overlap import CAMPAIGN_OVERLAP_SQL as OVERLAP
 from tidemark.operators.population import FULFILLMENT_EVENTS_SQL, POPULATION_SQL
-from tidemark.plans.reference_sql import BASE, FEEDBACK_SQL, _pivot
+from tidemark.plans.reference_sql import BASE, ENGAGE, ENRICHED_SQL, FEEDBACK_SQL, _pivot
 
 CAMPAIGN_OVERLAP_SQL = f"WITH {POPULATION_SQL}, {OVERLAP}"
 
@@ -151,3 +151,50 @@ counts AS (
   FROM measured m GROUP BY ALL
 ),
 {lift_over_control_sql('counts', 'metric, campaign')}"""
+
+SUCCESS_FORECAST_SQL = f"""WITH {BASE},
+seen AS (
+  SELECT campaign, cohort, test_group, window_days, days_to_first_success AS day, least(window_days, date_diff('day', start_date, DATE '2025-07-31')) AS s, row_number() OVER () AS id
+  FROM attributed WHERE cohort IS NOT NULL AND test_group IS NOT NULL AND window_days >= 0 AND start_date <= DATE '2025-07-31'
+),
+days AS (SELECT DISTINCT campaign, test_group, unnest(range(CAST(window_days AS BIGINT) + 1)) AS d FROM seen),
+hazards AS (
+  SELECT d.campaign, d.test_group, d.d, coalesce(count(*) FILTER (s.day = d.d) / nullif(count(s.s), 0), 0) AS h
+  FROM days d LEFT JOIN seen s ON s.campaign = d.campaign AND s.test_group = d.test_group AND s.s >= d.d AND (s.day IS NULL OR s.day > s.s OR s.day >= d.d) GROUP BY ALL
+),
+open_rows AS (SELECT * FROM seen WHERE (day IS NULL OR day > s) AND s < window_days),
+chances AS (
+  SELECT o.id, 1 - product(1 - h.h) AS p FROM open_rows o
+  JOIN hazards h ON h.campaign = o.campaign AND h.test_group = o.test_group AND h.d > o.s AND h.d <= o.window_days GROUP BY o.id
+),
+sums AS (
+  SELECT campaign, cohort, test_group, count(*) AS assignments, count(c.id) AS open_assignments, count(*) FILTER (day <= s) AS successes, count(*) FILTER (day <= s) + coalesce(sum(c.p), 0) AS forecast_successes
+  FROM seen LEFT JOIN chances c USING (id) GROUP BY ALL
+)
+SELECT *, forecast_successes / assignments * 100.0 AS forecast_rate FROM sums WHERE open_assignments > 0"""
+
+DELIVERED_EMAIL_EFFECT_SQL = f"""WITH {ENGAGE}, {ENRICHED_SQL}, {controls_sql('attributed')},
+sides AS (
+  SELECT e.*, e.test_group = c.control AS held, coalesce(contains(trim(e.channel), 'EM'), false) AND e.test_group <> c.control AS targeted,
+         e.email_sent = 1 AND NOT EXISTS (SELECT 1 FROM feedback f WHERE f.disposition = 5 AND f.client_id = e.client_id AND f.tactic_id = e.tactic_id) AS arrived
+  FROM enriched e JOIN controls c ON c.campaign = e.campaign WHERE e.cohort IS NOT NULL AND e.test_group IS NOT NULL
+),
+counts AS (
+  SELECT campaign, cohort, count(*) FILTER (targeted) AS targeted, count(*) FILTER (targeted AND arrived) AS delivered, count(*) FILTER (targeted AND success_flag = 1) AS targeted_successes,
+         count(*) FILTER (held) AS control_clients, count(*) FILTER (held AND success_flag = 1) AS control_successes
+  FROM sides GROUP BY ALL
+),
+rates AS (SELECT *, targeted_successes / targeted AS p1, control_successes / control_clients AS p0 FROM counts WHERE targeted > 0 AND control_clients > 0),
+bounds AS (SELECT *, (p1 - p0) * 100 AS lift, 195.9964 * sqrt(p1 * (1 - p1) / targeted + p0 * (1 - p0) / control_clients) AS half FROM rates)
+SELECT * EXCLUDE (p1, p0, half), lift * targeted / nullif(delivered, 0) AS effect, (lift - half) * targeted / nullif(delivered, 0) AS lower, (lift + half) * targeted / nullif(delivered, 0) AS upper
+FROM bounds"""
+
+EMAIL_PRESSURE_SQL = f"""WITH {POPULATION_SQL}, {FEEDBACK_SQL}, {_pivot('engagement', 'min')},
+emails AS (SELECT * FROM engagement WHERE sent_date IS NOT NULL),
+pressed AS (
+  SELECT e.*, (SELECT count(*) FROM emails o WHERE o.client_id = e.client_id AND o.sent_date BETWEEN e.sent_date - 30 AND e.sent_date - 1) AS earlier_emails FROM emails e
+)
+SELECT earlier_emails, count(*) AS emails, count(DISTINCT client_id) AS clients, CAST(sum(email_opened) AS BIGINT) AS opened, CAST(sum(email_clicked) AS BIGINT) AS clicked,
+       CAST(sum(email_unsubscribed) AS BIGINT) AS unsubscribed, sum(email_opened) / count(*) * 100.0 AS open_rate, sum(email_clicked) / count(*) * 100.0 AS click_rate,
+       sum(email_unsubscribed) / count(*) * 100.0 AS unsubscribe_rate
+FROM pressed GROUP BY ALL"""

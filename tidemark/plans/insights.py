@@ -6,12 +6,13 @@ tables, reads them whole and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import balance, journeys, offers, overlap, value
+from tidemark.operators import balance, email_effect, forecast, journeys, offers, overlap, value
 from tidemark.operators.attribution import detect_success
 from tidemark.operators.engagement import STANDARD_CODES
 from tidemark.operators.lift import campaign_controls
@@ -86,3 +87,20 @@ def custom_metric_results(spark: SparkSession, root: str, metrics: Mapping[str,
     return value.lift_over_control(rates, controls_of(population, t), ("metric", "campaign")).select(
         "metric", "campaign", "test_group", "assignments", "successes", "rate", "lift"
     )
+
+
+def success_forecast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 7, 31)) -> DataFrame:
+    """Where young cohorts will end, from how earlier assignments developed."""
+    return forecast.success_forecast(Analysis(Tables(spark, root)).attributed, as_of)
+
+
+def delivered_email_effect(spark: SparkSession, root: str) -> DataFrame:
+    """The gain in success per email that arrived, against the holdout."""
+    t = Tables(spark, root)
+    a = Analysis(t).materialize()
+    return email_effect.delivered_email_effect(a.enriched, controls_of(a.attributed, t))
+
+
+def email_pressure(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """How clients react to an email, by how many others they had just been sent."""
+    return email_effect.email_pressure(Analysis(Tables(spark, root)).engagement_pivot(STANDARD_CODES, "first"), days)
