@@ -7,21 +7,26 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.attribution import enrich_with_engagement
+from tidemark import __version__
+from tidemark.operators.catalog import measurable_campaigns, validate_catalog
 from tidemark.operators.curves import cumulative_curves, curve_input
 from tidemark.operators.engagement import STANDARD_CODES, pivot_engagement
-from tidemark.operators.lift import lift_confidence, lift_curves
+from tidemark.operators.lift import campaign_controls, compare_arms, lift_confidence, lift_curves
 from tidemark.operators.offers import explode_experiment_tags
 from tidemark.operators.outcomes import MetricDefinition
 from tidemark.operators.reporting import rollup_curves
+from tidemark.plans import jobs
 from tidemark.plans.analysis import Analysis
 from tidemark.plans.runs import read_stored_curves, refresh_active_cohorts, store_curves
 from tidemark.schemas import CURVE_COLUMNS, CURVE_SCHEMA, INPUT_SCHEMAS
-from tidemark.sources.tables import FrameSet
+from tidemark.sources.tables import FrameSet, Tables
 
 D = dt.date
 
@@ -322,3 +327,48 @@ def test_channels_are_compared_with_the_whole_holdout(spark):
         ("2025-01", "IM", 2): (2, 1, 2, 2, -50.0), ("2025-01", "IM", 3): (2, 1, 2, 2, -50.0),
         ("2025-01", "UNKNOWN", 0): (1, 0, 2, 1, -50.0), ("2025-01", "UNKNOWN", 1): (1, 0, 2, 1, -50.0),
     }
+
+
+def test_test_arms_are_compared_within_a_report_group(spark):
+    """50 of 100 in TG1 against 30 of 100 in TG4; the holdout TG7 and the other report group stay out."""
+    def row(arm, rg, clients, successes, day=3):
+        return ("ACQ", "2025-01", arm, rg, "PRIMARY", day, 30, clients, successes, 100.0 * successes / clients)
+
+    curves = spark.createDataFrame(
+        [row("TG1", "RG1", 100, 50), row("TG4", "RG1", 100, 30), row("TG7", "RG1", 100, 10), row("TG4", "RG2", 50, 5), row("TG4", "RG1", 100, 31, 4)], CURVE_SCHEMA
+    )
+    (r,) = compare_arms(curves, spark.createDataFrame([("ACQ", "TG7")], "campaign string, control string")).collect()
+    assert (r.report_group, r.arm_a, r.arm_b, r.day, r.clients_a, r.successes_b, r.difference) == ("RG1", "TG1", "TG4", 3, 100, 30, 20.0)
+    # 1.959964 * 100 * sqrt(0.5 * 0.5 / 100 + 0.3 * 0.7 / 100) = 13.2931
+    assert (round(r.lower, 3), round(r.upper, 3), r.significant) == (6.707, 33.293, True)
+
+
+def test_catalog_entries_that_a_run_cannot_use(spark):
+    rows = [
+        ("AAA", "Fine ", "USAGE", "card_usage", None, "L2", "C", " measurable "), ("BBB", " ", "USAGE", "card_usage", "unheard_of", "L1", "C", "MEASURABLE"),
+        ("CCC", None, "WISHES", None, None, "L1", "C", "PENDING"), ("DDD", "Named", None, "Card_Usage", None, None, "C", None),
+    ]
+    catalog = spark.createDataFrame(rows, INPUT_SCHEMAS["campaign_catalog"])
+    assert {tuple(r) for r in validate_catalog(catalog, ["card_usage"]).collect()} == {
+        ("BBB", "campaign_name", " "), ("BBB", "secondary_metric", "unheard_of"), ("CCC", "campaign_name", None), ("CCC", "success_type", "WISHES"),
+        ("CCC", "primary_metric", None), ("DDD", "success_type", None), ("DDD", "primary_metric", "Card_Usage"),
+    }
+    assert [(r.business_line, r.campaign, r.campaign_name) for r in measurable_campaigns(catalog).collect()] == [("L1", "BBB", ""), ("L2", "AAA", "Fine")]
+
+
+def test_stored_results_carry_their_run(spark, sf0001):
+    stored, curves = jobs.results_partitioned_store(spark, sf0001), Analysis(Tables(spark, sf0001)).curves()
+    runs = stored.select("run_date", "engine_version", "params").distinct().collect()
+    assert len(runs) == 1 and runs[0].engine_version == __version__
+    assert json.loads(runs[0].params)["metrics"] == ["card_acquisition", "card_activation", "card_usage", "wallet_provisioning"]
+    assert Counter(map(tuple, stored.select(*CURVE_COLUMNS).collect())) == Counter(map(tuple, curves.select(*CURVE_COLUMNS).collect()))
+
+
+def test_channels_leave_out_the_holdout_and_rows_without_a_test_group(spark):
+    """Case A has three treated rows by email or without a channel, one by IM; its row without a test group is in no channel."""
+    labels = spark.createDataFrame([("ACQ", "test_group", "TG7", "Holdout", "CONTROL")], INPUT_SCHEMAS["group_labels"])
+    tables = _tables(spark, CASE_A, CASE_A_USAGE, extra={"group_labels": labels})
+    att = Analysis(tables).attributed
+    treated = att.join(campaign_controls(att.select("campaign", "test_group"), labels), "campaign").where("test_group != control")
+    counts = {r.channel: r["count"] for r in treated.groupBy(F.trim("channel").alias("channel")).count().collect()}
+    assert counts == {"EM": 1, "EM_IM": 1, None: 1, "IM": 2}
