@@ -7,15 +7,18 @@ import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views, scale_dir
 from tidemark.operators.outcomes import FunctionMetric, SqlMetric
 from tidemark.operators.overlap import campaign_overlap
+from tidemark.operators.score_deciles import score_deciles
 from tidemark.operators.value import campaign_value
 from tidemark.plans import insight_sql as q
 from tidemark.plans import insights
 from tidemark.plans.analysis import Analysis
+from tidemark.plans.offer_history import OFFER_STATUS_HISTORY_SQL, add_snapshots, create_history_table, status_history
 from tidemark.plans.outcome_store import add_load, create_outcome_table, nightly_load
 from tidemark.plans.workspace import new_run_dir
 from tidemark.sources.tables import MissingColumnsError, Tables
@@ -30,6 +33,7 @@ CASES = {
     "success_forecast": (insights.success_forecast, q.SUCCESS_FORECAST_SQL),
     "delivered_email_effect": (insights.delivered_email_effect, q.DELIVERED_EMAIL_EFFECT_SQL),
     "email_pressure": (insights.email_pressure, q.EMAIL_PRESSURE_SQL),
+    "model_score_deciles": (insights.model_score_deciles, q.MODEL_SCORE_DECILES_SQL),
     "custom_metric_results": (insights.custom_metric_results, q.CUSTOM_METRIC_RESULTS_SQL),
 }
 
@@ -117,3 +121,54 @@ def test_stored_outcomes_give_the_same_results_and_stay_in_place(spark, sf0001,
     plan = stored.attributed._jdf.queryExecution().executedPlan().toString()
     events_side = plan[plan.rindex("Sort [_e_metric") :]
     assert "Bucketed: true" in events_side and "Exchange" not in events_side
+
+
+def test_equal_scores_share_a_decile(spark):
+    scores = [("A", "T1", 0.9, 1), ("A", "T9", 0.5, 1), ("A", "T1", 0.5, 0), ("A", "T1", 0.5, 1), ("A", "T1", 0.2, 0),
+              ("A", None, 0.95, 1), ("A", "T1", None, 1), ("B", "T1", -3.0, 1)]
+    rows = spark.createDataFrame(scores, "campaign string, test_group string, score double, success_flag int").selectExpr("*", "CAST(score AS DECIMAL(15,6)) AS model_score")
+    controls = spark.createDataFrame([("A", "T9"), ("B", "T9")], "campaign string, control string")
+    got = {tuple(r)[:2] + tuple(r)[4:] for r in score_deciles(rows, controls).collect()}
+    assert got == {
+        ("A", 2, 1, 1, 0, 0, 100.0, None, None), ("A", 8, 2, 1, 1, 1, 50.0, 100.0, -50.0),
+        ("A", 10, 1, 0, 0, 0, 0.0, None, None), ("B", 10, 1, 1, 0, 0, 100.0, None, None),
+    }
+
+
+@pytest.fixture
+def offer_table(spark):
+    table = f"offers_{uuid.uuid4().hex}"
+    create_history_table(spark, table, new_run_dir(spark, "offers"))
+    yield table
+    spark.sql(f"DROP TABLE {table}")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_offer_history_matches_reference_sql(spark, scale, offer_table):
+    folder = scale_dir(scale)
+    offers = Tables(spark, folder)["offer_snapshots"]
+    for day in ("2025-12-04", "2025-12-05", "2025-12-31"):
+        add_snapshots(offers.where(F.col("snapshot_date") <= F.lit(day).cast("date")), offer_table)
+    assert_same_rows(status_history(spark, offer_table), duck_views(folder), OFFER_STATUS_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("loads", [["2025-01-09"], ["2025-01-01", "2025-01-02", "2025-01-05", "2025-01-05", "2025-01-09"]])
+def test_offer_history_is_the_same_however_it_was_loaded(spark, offer_table, loads):
+    """Made-up snapshots of four days; the calendar days between them have none."""
+    snapshots = [
+        ("steady", 1, "a", "2025-01-01"), ("steady", 1, "a", "2025-01-02"), ("steady", 1, "a", "2025-01-05"), ("steady", 1, "a", "2025-01-09"),
+        ("returns", 1, "a", "2025-01-01"), ("returns", 1, "a", "2025-01-05"),
+        ("to null", 1, "a", "2025-01-01"), ("to null", None, "a", "2025-01-02"), ("to null", None, "a", "2025-01-05"),
+        ("twice", 7, None, "2025-01-02"), ("twice", 2, "a", "2025-01-02"), ("twice", 3, "a", "2025-01-02"), ("twice", 3, "a", "2025-01-02"),
+        (None, 1, "a", "2025-01-09"),
+    ]
+    offers = spark.createDataFrame(snapshots, "offer_id string, status_code int, update_ts string, day string").withColumn("snapshot_date", F.col("day").cast("date"))
+    for day in loads:
+        # A later load must not need the earlier snapshots, so they are taken away.
+        stored = spark.table(offer_table).agg(F.max("loaded_to")).first()[0] or dt.date(2000, 1, 1)
+        add_snapshots(offers.where(F.col("snapshot_date").between(F.lit(stored), F.lit(day).cast("date"))), offer_table)
+    got = {(r.offer_id, r.status_code, r.first_date.day, r.last_date.day, r.snapshots, r.ended) for r in status_history(spark, offer_table).collect()}
+    assert got == {
+        ("steady", 1, 1, 9, 4, "CURRENT"), ("returns", 1, 1, 1, 1, "GONE"), ("returns", 1, 5, 5, 1, "GONE"),
+        ("to null", 1, 1, 1, 1, "CHANGED"), ("to null", None, 2, 5, 2, "GONE"), ("twice", 3, 2, 2, 1, "GONE"),
+    }

@@ -6,6 +6,7 @@ from tidemark.operators.outcomes import OUTCOME_CARD_USAGE_SQL, OUTCOME_WALLET_P
 from tidemark.operators.overlap import CAMPAIGN_OVERLAP_SQL as OVERLAP
 from tidemark.operators.population import FULFILLMENT_EVENTS_SQL, POPULATION_SQL
 from tidemark.plans.reference_sql import BASE, ENGAGE, ENRICHED_SQL, FEEDBACK_SQL, _pivot
+from tidemark.schemas import POPULATION_COLUMNS
 
 CAMPAIGN_OVERLAP_SQL = f"WITH {POPULATION_SQL}, {OVERLAP}"
 
@@ -198,3 +199,30 @@ SELECT earlier_emails, count(*) AS emails, count(DISTINCT client_id) AS clients,
        CAST(sum(email_unsubscribed) AS BIGINT) AS unsubscribed, sum(email_opened) / count(*) * 100.0 AS open_rate, sum(email_clicked) / count(*) * 100.0 AS click_rate,
        sum(email_unsubscribed) / count(*) * 100.0 AS unsubscribe_rate
 FROM pressed GROUP BY ALL"""
+
+_SCORES = (
+    POPULATION_SQL.replace("population AS", "scores AS")
+    .replace("SELECT DISTINCT", "SELECT max(model_score) AS model_score,")
+    .replace("FROM tactic_history", "FROM tactic_history GROUP BY ALL")
+)
+_SAME_ASSIGNMENT = " AND ".join(f"a.{c} IS NOT DISTINCT FROM s.{c}" for c in POPULATION_COLUMNS)
+
+MODEL_SCORE_DECILES_SQL = f"""WITH {BASE}, {_SCORES}, {controls_sql('attributed')},
+scored AS (
+  SELECT a.campaign, s.model_score, a.success_flag, a.test_group = c.control AS held FROM attributed a
+  JOIN scores s ON {_SAME_ASSIGNMENT} JOIN controls c ON c.campaign = a.campaign
+  WHERE s.model_score IS NOT NULL AND a.test_group IS NOT NULL
+),
+placed AS (
+  SELECT r.*, (SELECT min(d) FROM range(1, 11) t(d) WHERE 10 * r.at_least <= d * r.total) AS decile
+  FROM (SELECT *, count(*) OVER (PARTITION BY campaign ORDER BY model_score DESC) AS at_least, count(*) OVER (PARTITION BY campaign) AS total FROM scored) r
+),
+deciles AS (
+  SELECT campaign, CAST(decile AS INTEGER) AS decile, min(model_score) AS min_score, max(model_score) AS max_score,
+         count(*) FILTER (NOT held) AS treated_clients, count(*) FILTER (NOT held AND success_flag = 1) AS treated_successes,
+         count(*) FILTER (held) AS control_clients, count(*) FILTER (held AND success_flag = 1) AS control_successes
+  FROM placed GROUP BY ALL
+)
+SELECT *, treated_successes / nullif(treated_clients, 0) * 100.0 AS treated_rate, control_successes / nullif(control_clients, 0) * 100.0 AS control_rate,
+       treated_successes / nullif(treated_clients, 0) * 100.0 - control_successes / nullif(control_clients, 0) * 100.0 AS lift
+FROM deciles"""

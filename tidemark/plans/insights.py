@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import balance, email_effect, forecast, journeys, offers, overlap, value
+from tidemark.operators import balance, email_effect, forecast, journeys, offers, overlap, score_deciles, value
 from tidemark.operators.attribution import detect_success
+from tidemark.operators.catalog import attach_metrics
 from tidemark.operators.engagement import STANDARD_CODES
 from tidemark.operators.lift import campaign_controls
 from tidemark.operators.outcomes import Metric, example_custom_metrics, outcome_events
@@ -104,3 +105,14 @@ def delivered_email_effect(spark: SparkSession, root: str) -> DataFrame:
 def email_pressure(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     """How clients react to an email, by how many others they had just been sent."""
     return email_effect.email_pressure(Analysis(Tables(spark, root)).engagement_pivot(STANDARD_CODES, "first"), days)
+
+
+def model_score_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Success rate and lift by decile of the model score that assignments were targeted by."""
+    t = Tables(spark, root)
+    a = Analysis(t)
+    primary = attach_metrics(score_deciles.scored_population(a.history), a.catalog).where(
+        (F.col("metric_role") == "PRIMARY") & F.col("metric_name").isin(a.metric_names)
+    )
+    attributed = cut_lineage(detect_success(primary, a.events), "scored-assignments")
+    return score_deciles.score_deciles(attributed, controls_of(attributed, t))
