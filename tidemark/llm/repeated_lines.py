@@ -14,7 +14,7 @@ a third of the corpus adds few rows to them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.plans.workspace import cut_lineage
@@ -23,6 +23,8 @@ from tidemark.plans.workspace import cut_lineage
 MIN_WORDS = 50
 #: Words lie between white space of any kind and length; a line without one is blank.
 WORD = r"\S++"
+#: A task orders at most 2**20 different followers of a line. A trillion lines give it as many blocks of them.
+FOLLOWERS_BITS = 20
 
 
 def shared_lines(docs: DataFrame) -> DataFrame:
@@ -54,8 +56,16 @@ def doubled(lines: DataFrame, level: int) -> DataFrame:
     there = F.lead(F.struct("i", rank), ahead).over(Window.partitionBy("doc", "row_key").orderBy("i"))
     pairs = lines.withColumn("there", there).withColumn("next", F.when(F.col("there.i") == F.col("i") + ahead, F.col(f"there.{rank}")).otherwise(-1)).drop("there")
     pairs = cut_lineage(pairs, "pairs")
-    smaller = Window.partitionBy(rank).orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = pairs.groupBy(rank, "next").count().select(rank, "next", (F.col(rank) + F.coalesce(F.sum("count").over(smaller), F.lit(0))).alias(f"rank_{level + 1}"))
+    # In two steps again: a common line can be followed by very many others.
+    distinct = pairs.groupBy(rank, "next").count().withColumn("block", F.shiftright("next", FOLLOWERS_BITS))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def smaller(counts: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(counts).over(window), F.lit(0))
+
+    blocks = distinct.groupBy(rank, "block").agg(F.sum("count").alias("n")).select(rank, "block", smaller("n", before.partitionBy(rank).orderBy("block")).alias("start"))
+    within = distinct.select(rank, "next", "block", smaller("count", before.partitionBy(rank, "block").orderBy("next")).alias("within"))
+    ranks = within.join(blocks, [rank, "block"]).select(rank, "next", (F.col(rank) + F.col("start") + F.col("within")).alias(f"rank_{level + 1}"))
     return pairs.join(ranks, [rank, "next"]).drop("next")
 
 
