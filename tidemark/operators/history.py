@@ -60,7 +60,9 @@ def duplicate_load_report(history: DataFrame) -> DataFrame:
     window over that assignment's own rows, which stay few however large the
     history grows.
     """
-    per_row = history.groupBy(*history.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # The free text can be several KB long; its digest tells rows apart as well.
+    digested = history.withColumn("decision_info", F.sha2("decision_info", 256))
+    per_row = digested.groupBy(*digested.columns).agg(F.count(F.lit(1)).alias("_copies"))
     projected = per_row.select("event_date", "_copies", *assignment_projection())
     first = Window.partitionBy(*POPULATION_COLUMNS)
     marked = projected.withColumn("_first_load", F.min("event_date").over(first))
