@@ -1,14 +1,15 @@
 """Assignment success of usage campaigns updated as card transactions stream in.
 
-Each micro-batch of transactions is reduced by the card-usage rules to
-(client, day) events and range-joined to the static population of the
-campaigns measured by card usage (the same month-bucketed join as batch
-attribution). A streaming aggregation per assignment keeps the earliest
-matching day and the number of matching rows. Late rows in later snapshot
-partitions count like any other: there is no watermark, and the checkpoint
-makes the stream resume without losing or re-reading rows.
-
-The upserted table holds assignments that have matched at least once;
+Each micro-batch of transactions is first reduced to one row per client and
+day, so a card with very many transactions adds few, and then joined with the
+population of the campaigns measured by card usage, as in batch attribution.
+The table keeps what each batch found: the earliest matching day and the number
+of matching rows per assignment. Adding these up gives the current result, so
+the stream itself holds no state, however long it runs. Late rows in later
+snapshot partitions count like any other. The checkpoint makes the stream
+resume where it stopped, and a batch that runs again replaces its own rows.
+
+``matched_assignments`` holds assignments that have matched at least once;
 ``attributed_view`` completes it with the assignments that have not.
 """
 
@@ -20,46 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.columns import days_between, month_index
-from tidemark.operators.attribution import window_buckets
+from tidemark.functions.columns import days_between
+from tidemark.operators.attribution import daily_event_hits, match_events
 from tidemark.operators.outcomes import MetricDefinition, card_usage
 from tidemark.plans.workspace import cut_lineage
 from tidemark.schemas import POPULATION_COLUMNS
-from tidemark.streaming.upserts import ChangeLogTable
+from tidemark.sources.tables import FrameSet
+from tidemark.streaming.upserts import BATCH_COLUMN, ChangeLogTable
 
 
-class _StreamTables:
-    def __init__(self, source: str, df: DataFrame):
-        self._source, self._df = source, df
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name != self._source:
-            raise KeyError(name)
-        return self._df
-
-
-def usage_events_stream(txn_stream: DataFrame, metric: MetricDefinition | None = None) -> DataFrame:
+def batch_matches(txns: DataFrame, population: DataFrame, metric: MetricDefinition | None = None, keys: Sequence[str] = POPULATION_COLUMNS) -> DataFrame:
+    """(assignment keys, first_success_date, success_hits) of the assignments that some of these transactions match."""
     metric = metric or card_usage()
-    return metric.events(_StreamTables(metric.source, txn_stream))
-
-
-def attribution_stream(txn_stream: DataFrame, population: DataFrame, keys: Sequence[str] = POPULATION_COLUMNS) -> DataFrame:
-    """Streaming (assignment keys, first_success_date, success_hits) of matched assignments."""
-    events = usage_events_stream(txn_stream).select(
-        F.col("client_id").alias("_e_client"), F.col("success_date").alias("_e_date"),
-        month_index("success_date").alias("_e_bucket"),
-    )
-    pop = window_buckets(population.select(*keys)).filter(F.col("_bucket").isNotNull())
-    cond = (
-        (events["_e_client"] == pop["client_id"])
-        & (events["_e_bucket"] == pop["_bucket"])
-        & (events["_e_date"] >= pop["start_date"])
-        & (events["_e_date"] <= pop["end_date"])
-    )
-    joined = events.join(pop, cond, "inner")
-    return joined.groupBy(*keys).agg(
-        F.min("_e_date").alias("first_success_date"), F.count(F.lit(1)).alias("success_hits")
-    )
+    events = metric.events(FrameSet(txns.sparkSession, {metric.source: txns}))
+    daily = daily_event_hits(events.withColumn("metric", F.lit("usage")))
+    matched = match_events(population.select(*keys).withColumn("_metric", F.lit("usage")), daily, "_metric").where("_e_date IS NOT NULL")
+    return matched.groupBy(*keys).agg(F.min("_e_date").alias("first_success_date"), F.sum("_e_hits").alias("success_hits"))
 
 
 def start_usage_attribution(
@@ -69,17 +46,28 @@ def start_usage_attribution(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the query that upserts matched assignments into ``table``.
+    """Start the query that adds the matches of each batch to ``table``.
 
-    The static population is written once as a table first: a stream-static
-    join re-executes its static side's plan on every micro-batch.
+    The static population is written once as a table first, as every
+    micro-batch reads it.
     """
-    matched = attribution_stream(txn_stream, cut_lineage(population, "usage-population"))
-    writer = matched.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.write_batch)
+    stored = cut_lineage(population, "usage-population")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch_matches(batch, stored), batch_id)
+
+    writer = txn_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def matched_assignments(population: DataFrame, table: ChangeLogTable) -> DataFrame:
+    """Earliest matching day and number of matching rows of each assignment, over all batches so far."""
+    schema = population.select(*table.keys).schema.add("first_success_date", "date").add("success_hits", "long").add(BATCH_COLUMN, "long")
+    found = population.sparkSession.read.schema(schema).parquet(table.log_path)
+    return found.groupBy(*table.keys).agg(F.min("first_success_date").alias("first_success_date"), F.sum("success_hits").alias("success_hits"))
+
+
 def attributed_view(population: DataFrame, matched: DataFrame, keys: Sequence[str] = POPULATION_COLUMNS) -> DataFrame:
     """Every population row with its streamed success, or none (null-safe key match)."""
     m = matched.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "first_success_date", "success_hits")
