@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.decontamination import fingerprint_bitmap, in_bitmap
-from tidemark.llm.text_batches import byte_class, find_words, mixed, run_hashes, text_pieces
+from tidemark.llm.text_batches import byte_class, find_words, mixed, run_hashes, small_batches, text_pieces
 from tidemark.plans.workspace import cut_lineage
 
 IS_WORD = byte_class(b" \t\n\v\f\r", others=True)
@@ -80,7 +80,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per document: key, n_shingles, a digest of its set, its minwise tokens and its bitmap."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, sums, folds, tokens, bitmaps = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), shingle_words):
                 sizes.append(len(shingles))
@@ -136,7 +136,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, similarity_
     shared = docs.sparkSession.sparkContext.broadcast(fingerprint_bitmap(ids.select(F.array(F.xxhash64("id")).alias("fingerprints"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             batch = batch.filter(pa.array(in_bitmap(shared.value, batch.column(2).to_numpy().view(np.uint64))))
             packed = [s.tobytes() for s in shingle_sets(batch.column(1), shingle_words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "shingles"])

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.tokenizing import share_tokenizer, worker_encoder
+from tidemark.llm.text_batches import small_batches
+from tidemark.llm.tokenizing import share_tokenizer, task_encoder
 from tidemark.plans.workspace import cut_lineage
 
 
@@ -141,21 +142,22 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
     ] + [T.StructField("ids", T.BinaryType())] * with_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task, seen = worker_encoder(name), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            rows, columns = [], [[] for _ in range(6 + with_ids)]
-            for row, ids in enumerate(encoder.encode([text or "" for text in batch.column(1).to_pylist()])):
-                ids, start = ids + end, 0
-                for piece, length in enumerate(piece_lengths(len(ids) // 4, capacity)):
-                    own = ids[4 * start : 4 * (start + length)]
-                    rows.append(row)
-                    values = (piece, start, length, zlib.crc32(own), task, seen[length], own)
-                    for column, value in zip(columns, values, strict=False):
-                        column.append(value)
-                    seen[length] += 1
-                    start += length
-            arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()), strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *arrays], [f.name for f in fields])
+        task, seen = TaskContext.get().partitionId(), Counter()
+        with task_encoder(name) as encoder:
+            for batch in small_batches(batches):
+                rows, columns = [], [[] for _ in range(6 + with_ids)]
+                for row, ids in enumerate(encoder.encode([text or "" for text in batch.column(1).to_pylist()])):
+                    ids, start = ids + end, 0
+                    for piece, length in enumerate(piece_lengths(len(ids) // 4, capacity)):
+                        own = ids[4 * start : 4 * (start + length)]
+                        rows.append(row)
+                        values = (piece, start, length, zlib.crc32(own), task, seen[length], own)
+                        for column, value in zip(columns, values, strict=False):
+                            column.append(value)
+                        seen[length] += 1
+                        start += length
+                arrays = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()), strict=False)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *arrays], [f.name for f in fields])
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(encode, T.StructType(fields))
 

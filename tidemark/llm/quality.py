@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.samples import sample_per_label
-from tidemark.llm.text_batches import byte_class, find_words, mixed, run_hashes, text_pieces
+from tidemark.llm.text_batches import byte_class, find_words, mixed, run_hashes, small_batches, text_pieces
 
 #: Features are hashed to so many numbers; the model takes 2 MB.
 FEATURES = 1 << 18
@@ -137,7 +137,7 @@ def keep_good(docs: DataFrame, model: Model, text_col: str = "text") -> DataFram
     shared, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(score_of(margins(shared.value, batch.column(at))) >= 0.5))
 
     return docs.mapInArrow(keep, docs.schema)

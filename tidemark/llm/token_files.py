@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokenizing import share_tokenizer, worker_encoder
+from tidemark.llm.tokenizing import share_tokenizer, task_encoder
 
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = worker_encoder(name), TaskContext.get().partitionId()
+        shard = TaskContext.get().partitionId()
         chunk = start = n_ids = 0
         doc_ids, parts = [], []
 
@@ -62,15 +62,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             names = ("shard", "chunk", "start", "n_ids", "doc_ids", "lengths", "planes")
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
 
-        for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
-                doc_ids.append(doc_id)
-                parts.append(ids + end)
-                n_ids += len(ids) // ID_BYTES + 1
-                if n_ids >= 4 * BLOCK_IDS:
-                    yield row()
-                    chunk, start, n_ids, doc_ids, parts = chunk + 1, start + n_ids, 0, [], []
+        with task_encoder(name) as encoder:
+            for batch in batches:
+                texts = [text or "" for text in batch.column(1).to_pylist()]
+                for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
+                    doc_ids.append(doc_id)
+                    parts.append(ids + end)
+                    n_ids += len(ids) // ID_BYTES + 1
+                    if n_ids >= 4 * BLOCK_IDS:
+                        yield row()
+                        chunk, start, n_ids, doc_ids, parts = chunk + 1, start + n_ids, 0, [], []
         if parts:
             yield row()
 

@@ -2,7 +2,7 @@
 
 A byte-pair tokenizer first splits a text at white space and never merges
 across that split, so the ids of a text are those of its space-separated
-parts. Frequent parts are encoded once per worker and then looked up.
+parts. Frequent parts are encoded once per task and then looked up.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-#: Parts remembered per worker: about 150 MB.
+#: Parts remembered per task: about 150 MB.
 REMEMBERED_PARTS = 700_000
 
 #: A word of Latin or Cyrillic letters, and marks that a tokenizer always splits from the word before them.
@@ -102,3 +103,13 @@ def _keys(text: str) -> list[str]:
 def worker_encoder(name: str) -> Encoder:
     """The encoder of a tokenizer file sent by :func:`share_tokenizer`; kept while the worker lives."""
     return Encoder(SparkFiles.get(name))
+
+
+@contextmanager
+def task_encoder(name: str) -> Iterator[Encoder]:
+    """The worker's encoder for one task. It forgets the parts met when the task ends, as the worker's next task may be of another job."""
+    encoder = worker_encoder(name)
+    try:
+        yield encoder
+    finally:
+        encoder.clear()
