@@ -38,6 +38,16 @@ def _keyed(df, keys):
     return {tuple(r[k] for k in keys): r for r in df.collect()}
 
 
+def test_marked_part_equals_a_run_over_those_rows_and_reads_no_source_again(spark, sf0001):
+    on_time = ~F.coalesce(F.col("event_date") > F.col("start_date"), F.lit(False))
+    tables = Tables(spark, sf0001)
+    part = Analysis(tables, mark=on_time).marked_part().curves()
+    assert not re.search("card_txns|email_events|tactic_history", " ".join(part.inputFiles()))
+    alone = Analysis(tables, history=tables["tactic_history"].where(on_time)).curves()
+    _same(part, alone)
+    assert not part.exceptAll(Analysis(tables).curves()).isEmpty()
+
+
 def test_approx_median_rank_is_within_bound(spark, sf001):
     pop = jobs.load_population(spark, sf001)
     approx = _keyed(jobs.approx_median_window(spark, sf001), CELL)
