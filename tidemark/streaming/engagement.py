@@ -1,11 +1,11 @@
 """Email engagement flags kept current while feedback events stream in.
 
-Feedback events are joined to the static recipient master and scoped to
-email tactics per micro-batch, then folded into per (client, tactic) state
-by a streaming aggregation of maxima. Maxima make repeated events harmless,
-and no watermark is set, so an event of any age still updates its key. The
-query's checkpoint holds the source offsets and the aggregation state, so a
-restarted query resumes where it stopped.
+Each micro-batch of feedback events is reduced to distinct days, joined to the
+static recipient master and pivoted as in a batch run. Its flags and latest
+dates are upserted into the table, which keeps the largest of each. That makes
+repeated events harmless, and an event of any age still updates its key. The
+stream itself holds no state, however long it runs. The checkpoint makes it
+resume where it stopped, and a batch that runs again replaces its own rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.engagement import STANDARD_CODES, flag_column, date_column, join_feedback_events, pivot_engagement
+from tidemark.operators.engagement import STANDARD_CODES, date_column, engagement_from_events, flag_column
 from tidemark.plans.workspace import cut_lineage
 from tidemark.streaming.upserts import ChangeLogTable
 
@@ -24,12 +24,6 @@ ENGAGEMENT_OUTPUT = (
 )
 
 
-def engagement_stream(events_stream: DataFrame, recipients: DataFrame, email_tactic_ids: DataFrame) -> DataFrame:
-    """Streaming per (client, tactic) flags and latest dates."""
-    feedback = join_feedback_events(recipients, events_stream, email_tactic_ids)
-    return pivot_engagement(feedback, STANDARD_CODES, pick="last")
-
-
 def start_engagement_flags(
     events_stream: DataFrame,
     recipients: DataFrame,
@@ -38,13 +32,16 @@ def start_engagement_flags(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the query that upserts changed (client, tactic) rows into ``table``.
+    """Start the query that upserts the (client, tactic) rows of each batch into ``table``.
 
     The email tactic list is derived from the assignment history; it is
     written once as a table so micro-batches do not recompute it.
     """
     tactics = cut_lineage(email_tactic_ids.select("tactic_id").distinct(), "email-tactics")
-    flags = engagement_stream(events_stream, recipients, tactics)
-    writer = flags.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.write_batch)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(engagement_from_events(recipients, batch, tactics), batch_id)
+
+    writer = events_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -1,11 +1,11 @@
 """An upserted result table kept by a streaming query.
 
-Each micro-batch of a stateful aggregation in ``update`` mode carries the
-current values of the keys it changed. ``ChangeLogTable`` stores every batch
+Each micro-batch carries values of the keys that it touches, and values only
+ever grow, like flags and latest dates. ``ChangeLogTable`` stores every batch
 under its own ``batch_id`` partition, written with dynamic partition
 overwrite, so a batch replayed after a failure replaces its own files and
-is never counted twice. Reading resolves each key to the row of its latest
-batch, which is the upserted state. Writes cost the size of the changes,
+is never counted twice. Reading gives each key the largest of its values in
+every column, which is the upserted state. Writes cost the size of the changes,
 not of the table; ``compact`` folds the log into one snapshot when wanted.
 """
 
@@ -39,12 +39,10 @@ class ChangeLogTable:
         )
 
     def read(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-        """The current table: each key's row from its latest batch."""
+        """The current table: one row per key, with the largest value of each column."""
         log = spark.read.parquet(self.log_path)
         values = [c for c in columns if c not in self.keys]
-        latest = F.max_by(F.struct(*values), BATCH_COLUMN)
-        key_cols = [F.col(k) for k in self.keys]
-        return log.groupBy(*key_cols).agg(latest.alias("_v")).select(*self.keys, "_v.*").select(*columns)
+        return log.groupBy(*self.keys).agg(*[F.max(c).alias(c) for c in values]).select(*columns)
 
     def compact(self, spark: SparkSession, columns: Sequence[str], target: str) -> None:
         """Write the resolved table as a plain snapshot at ``target``."""
